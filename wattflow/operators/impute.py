@@ -9,6 +9,7 @@ for every row.  Interpolation carries the previous and next known points as
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +17,14 @@ from pyspark.sql import functions as F
 
 from wattflow.operators.windows import SERIES_KEYS, micros_since_epoch, past, reverse_past
 
+try:
+    from pyspark import cloudpickle
+
+    # Ship the per-series fill to Python workers by value.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+except (ImportError, AttributeError):
+    pass
+
 STRATEGIES = ("interpolate", "forward_fill", "backward_fill", "mean")
 
 
@@ -80,3 +89,37 @@ def impute(df: DataFrame, strategy: str = "interpolate", columns: Sequence[str]
     if strategy == "backward_fill":
         return backward_fill(df, columns, keys)
     return mean_fill(df, columns)
+
+
+def _interpolate_frame(pdf, columns: Sequence[str]):
+    """Time-weighted fill of ``columns`` in one series, already sorted by period."""
+    import numpy as np
+
+    t = pdf["period"].to_numpy(dtype="datetime64[us]").astype("int64").astype(float)
+    for c in columns:
+        v = pdf[c].to_numpy(dtype=float, na_value=np.nan)
+        known = ~np.isnan(v)
+        if known.all() or not known.any():
+            continue
+        filled = np.interp(t, t[known], v[known])
+        filled[: int(np.argmax(known))] = np.nan  # leading nulls stay
+        pdf[c] = np.where(known, v, filled)
+    return pdf
+
+
+def interpolate_wide(df: DataFrame, columns: Sequence[str], keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
+    """``interpolate`` for many columns at once, one series per pandas batch.
+
+    Interpolating dozens of columns with window expressions makes Spark
+    compile a projection whose size grows with every column; a grouped
+    Pandas UDF fills all columns of a series with vectorised ``np.interp``
+    instead.  A series holds at most one row per hour of its span, so each
+    group stays bounded.
+    """
+    cols = list(columns)
+    schema = df.schema
+
+    def fill(pdf):
+        return _interpolate_frame(pdf.sort_values("period", kind="stable").reset_index(drop=True), cols)
+
+    return df.groupBy(*keys).applyInPandas(fill, schema)
