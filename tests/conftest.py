@@ -12,7 +12,7 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    s = build_session("local[4]", 4, app="wattflow-tests")
+    s = build_session("local[4]", 4, app="wattflow-tests", driver_memory="8g")
     s.sparkContext.setLogLevel("ERROR")
     s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="wattflow-test-ckpt-"))
     yield s

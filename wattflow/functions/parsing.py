@@ -10,12 +10,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading and trailing white space, removed before any text is judged.
-EDGE_SPACE = r"^\s+|\s+$"
+# White space characters removed from both ends before any text is judged.
+WHITE_SPACE = " \t\n\r\f\v"
 
 # The two accepted spellings of an hour: ISO hour-only text and a full time.
 HOUR_FORM = r"^\d{4}-\d{2}-\d{2}T\d{2}$"
 FULL_FORM = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+PERIOD_FORM = r"^\d{4}-\d{2}-\d{2}(T\d{2}| \d{2}:\d{2}:\d{2})$"
 
 # A decimal number with optional sign, fraction and exponent.
 NUMBER_FORM = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
@@ -29,32 +30,19 @@ def _col(c: str | Column) -> Column:
 
 
 def trimmed(c: str | Column) -> Column:
-    """Text with white space removed from both ends."""
-    return F.regexp_replace(_col(c), EDGE_SPACE, "")
+    """Text with white space removed from both ends (no regex, so it is cheap to repeat)."""
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def parse_period(c: str | Column) -> Column:
     """Text period to ``timestamp_ntz``; null unless it names a real time.
 
     Accepts ``YYYY-MM-DDTHH`` and ``YYYY-MM-DD HH:MM:SS`` after trimming.
-    The fields are assembled with ``try_make_timestamp_ntz``, which rejects
-    impossible dates and hours and never consults a time zone.
+    The exact form is checked first; the cast then rejects impossible dates,
+    hours and seconds and never consults a time zone.
     """
     t = trimmed(c)
-
-    def part(start: int, length: int) -> Column:
-        return F.substring(t, start, length).try_cast("int")
-
-    hour_only = F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), part(12, 2), F.lit(0), F.lit(0))
-    full = F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), part(18, 2))
-    return (
-        F.when(t.rlike(HOUR_FORM) & (part(12, 2) < 24), hour_only)
-        .when(
-            t.rlike(FULL_FORM) & (part(12, 2) < 24) & (part(15, 2) < 60) & (part(18, 2) < 60),
-            full,
-        )
-        .otherwise(F.lit(None).cast("timestamp_ntz"))
-    )
+    return F.when(t.rlike(PERIOD_FORM), t.try_cast("timestamp_ntz"))
 
 
 def parse_series(c: str | Column) -> Column:

@@ -48,8 +48,9 @@ def observation_upsert(spark: SparkSession, base: str) -> DataFrame:
     """Merges all landed readings into the current observation table and reads it back."""
     from wattflow.streaming.store import ObservationTable
 
-    table = ObservationTable(spark, job_dir(spark, "observations"))
-    table.merge(observations.usable_readings(_raw(spark, base)))
+    table = ObservationTable(spark, job_dir(spark, "observations", base))
+    # The whole raw zone is one merge batch, so a rerun rewrites that batch.
+    table.merge(observations.usable_readings(_raw(spark, base)), batch=0)
     return table.read()
 
 
@@ -130,7 +131,7 @@ def dashboard_profile(spark: SparkSession, base: str, start_date=None, end_date=
 
 
 def clean_job(spark: SparkSession, base: str) -> DataFrame:
-    out = job_dir(spark, "clean")
+    out = job_dir(spark, "clean", base)
     paths = clean_plan.run_clean_job(spark, _raw(spark, base), out)
     return clean_plan.read_cleaned(spark, paths["table"])
 
@@ -144,7 +145,7 @@ def describe_cleaned(spark: SparkSession, base: str) -> DataFrame:
 def table_manifest(spark: SparkSession, base: str) -> DataFrame:
     c = _cleaned(spark, base)
     m = stats.table_manifest(c)
-    out = job_dir(spark, "manifest")
+    out = job_dir(spark, "manifest", base)
     m.coalesce(1).write.mode("overwrite").json(f"{out}/manifest")
     return spark.read.schema("column_name string, position int, data_type string, null_count bigint, rows bigint").json(
         f"{out}/manifest"
@@ -159,7 +160,7 @@ def reading_quarantine(spark: SparkSession, base: str) -> DataFrame:
     q = quality.reading_quarantine(
         _raw(spark, base), tables.read_table(spark, base, "respondents"), tables.read_table(spark, base, "fuel_types")
     )
-    out = f"{job_dir(spark, 'quarantine')}/rejected"
+    out = job_dir(spark, "quarantine", base) + "/rejected"
     q.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
@@ -266,7 +267,7 @@ def scale_minmax(spark: SparkSession, base: str) -> DataFrame:
 
 def scaler_fit(spark: SparkSession, base: str) -> DataFrame:
     fitted = scale.fit_scaler(_values(spark, base), ["value"])
-    out = f"{job_dir(spark, 'scaler')}/scaler"
+    out = job_dir(spark, "scaler", base) + "/scaler"
     scale.save_scaler(fitted, out)
     return scale.load_scaler(spark, out)
 
@@ -278,7 +279,7 @@ def training_sequences(spark: SparkSession, base: str) -> DataFrame:
     feats = ["hour", "day_of_week", "day_of_month", "month", "quarter", "year", "hour_sin", "hour_cos",
              "day_sin", "day_cos", "month_sin", "month_cos", "is_weekend", "is_business_hour", "is_peak_hour"]
     samples = cut_sequences(cal, feats, "value", 24, 1)
-    out = f"{job_dir(spark, 'training_sequences')}/samples"
+    out = job_dir(spark, "training_sequences", base) + "/samples"
     samples.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
@@ -289,13 +290,13 @@ def _fuel_names(spark: SparkSession, base: str) -> list[str]:
 
 
 def feature_job(spark: SparkSession, base: str) -> DataFrame:
-    out = job_dir(spark, "features")
+    out = job_dir(spark, "features", base)
     paths = feature_plan.run_feature_job(spark, _values(spark, base), _fuel_names(spark, base), out)
     return spark.read.parquet(paths["table"])
 
 
 def sequence_job(spark: SparkSession, base: str) -> DataFrame:
-    out = job_dir(spark, "sequences")
+    out = job_dir(spark, "sequences", base)
     paths = feature_plan.run_feature_job(spark, _values(spark, base), _fuel_names(spark, base), out)
     seq = sequence_plan.run_sequence_job(spark, paths["table"], out)
     return spark.read.parquet(seq["table"])
@@ -352,7 +353,7 @@ def page_decode(spark: SparkSession, base: str) -> DataFrame:
 
 def page_ingest(spark: SparkSession, base: str) -> DataFrame:
     pages = _pages(spark, base)
-    out = job_dir(spark, "page_ingest")
+    out = job_dir(spark, "page_ingest", base)
     page_source.unparsable_pages(pages).write.mode("overwrite").parquet(f"{out}/quarantine")
     return page_source.page_ingest(pages, _runs(spark, base))
 
@@ -366,7 +367,7 @@ def incomplete_runs(spark: SparkSession, base: str) -> DataFrame:
 
 
 def etl_run(spark: SparkSession, base: str) -> DataFrame:
-    paths = etl_plan.run_etl(spark, _pages(spark, base), _runs(spark, base), job_dir(spark, "etl"))
+    paths = etl_plan.run_etl(spark, _pages(spark, base), _runs(spark, base), job_dir(spark, "etl", base))
     return spark.read.parquet(paths["model_ready"])
 
 
@@ -375,13 +376,13 @@ def etl_run(spark: SparkSession, base: str) -> DataFrame:
 def observation_stream(spark: SparkSession, base: str) -> DataFrame:
     from wattflow.streaming import observations as stream
 
-    return stream.run_until_caught_up(spark, tables.table_path(base, "fuel_readings"), job_dir(spark, "observation_stream"))
+    return stream.run_until_caught_up(spark, tables.table_path(base, "fuel_readings"), job_dir(spark, "observation_stream", base))
 
 
 def stream_period_totals(spark: SparkSession, base: str) -> DataFrame:
     from wattflow.streaming import observations as stream
 
-    return stream.run_totals_until_caught_up(spark, tables.table_path(base, "fuel_readings"), job_dir(spark, "stream_totals"))
+    return stream.run_totals_until_caught_up(spark, tables.table_path(base, "fuel_readings"), job_dir(spark, "stream_totals", base))
 
 
 def stream_quarantine(spark: SparkSession, base: str) -> DataFrame:
@@ -389,5 +390,5 @@ def stream_quarantine(spark: SparkSession, base: str) -> DataFrame:
 
     return stream.run_until_caught_up(
         spark, tables.table_path(base, "fuel_readings"), tables.read_table(spark, base, "respondents"),
-        tables.read_table(spark, base, "fuel_types"), job_dir(spark, "stream_quarantine"),
+        tables.read_table(spark, base, "fuel_types"), job_dir(spark, "stream_quarantine", base),
     )

@@ -8,6 +8,7 @@ scratch folder, so nothing lands on a machine-local disk on a cluster.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -16,10 +17,14 @@ from pyspark.sql import SparkSession
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "wattflow") -> SparkSession:
+def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "wattflow",
+                  driver_memory: str | None = None) -> SparkSession:
     """A session with the settings the jobs assume (UTC, adaptive execution)."""
+    builder = SparkSession.builder
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     return (
-        SparkSession.builder.master(master)
+        builder.master(master)
         .appName(app)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
@@ -51,7 +56,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
-def job_dir(spark: SparkSession, job: str, fresh: bool = True) -> str:
-    """A folder for one run of ``job`` under the shared checkpoint folder."""
-    suffix = uuid.uuid4().hex[:12] if fresh else "current"
-    return f"{checkpoint_root(spark)}/{job}/{suffix}"
+def job_dir(spark: SparkSession, job: str, source: str | None = None) -> str:
+    """The output folder of ``job`` over ``source`` under the shared checkpoint folder.
+
+    The folder depends only on the job and its input, so running the job
+    again replaces its outputs (and a stream resumes from its checkpoint)
+    instead of piling up new folders.  Without a source every call gets a
+    fresh folder.
+    """
+    key = hashlib.sha1(source.encode()).hexdigest()[:12] if source else uuid.uuid4().hex[:12]
+    return f"{checkpoint_root(spark)}/wattflow/{job}/{key}"
