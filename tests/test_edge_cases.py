@@ -221,3 +221,23 @@ def test_arima_job_forecasts_every_test_row(spark):
     assert fc.count() == 40
     rmse = forecast.forecast_rmse(fc).first()
     assert rmse.test_rows == 40 and rmse.rmse > 0
+
+
+def test_block_rolling_matches_sliding_frames(spark):
+    import random
+
+    rnd = random.Random(5)
+    vals = [None if rnd.random() < 0.05 else float(rnd.choice([0, 0, 3, 1000.25, -7.5]) + rnd.random()) for _ in range(400)]
+    vals[100:140] = [42.0] * 40  # a constant stretch has zero deviation
+    df = series(spark, vals).unionByName(series(spark, vals[:50], name="b"))
+    sizes = [1, 2, 3, 5, 6, 12, 24, 48, 100, 168]
+    fast = windows.rolling_features(df, windows=sizes).orderBy("series", "period").collect()
+    slow = windows.sliding_rolling_features(df, windows=sizes).orderBy("series", "period").collect()
+    for a, b in zip(fast, slow):
+        for n in sizes:
+            for s in ("mean", "std", "min", "max"):
+                c = f"value_rolling_{s}_{n}"
+                x, y = a[c], b[c]
+                assert (x is None) == (y is None), (c, x, y)
+                if x is not None:
+                    assert abs(x - y) <= 1e-9 * max(1.0, abs(y)), (c, x, y)

@@ -112,6 +112,75 @@ def rolling_features(
     stats: Sequence[str] = ROLLING_STATS,
     keys: Sequence[str] = SERIES_KEYS,
 ) -> DataFrame:
+    """Trailing n-row mean, sample deviation, min and max, in O(log n) per row.
+
+    A sliding window frame is re-aggregated for every row, costing n updates
+    per row and statistic.  Here level k holds the count-free summary
+    (mean, sum of squared deviations, min, max) of the 2^k rows ending at
+    each row, built from level k-1 and its lag by 2^(k-1).  A frame of n
+    rows is the union of the blocks of n's binary digits, merged with the
+    parallel variance formula (Chan, Golub and LeVeque), which is exact for
+    min and max and numerically stable for the deviation.  A statistic is
+    null unless all n rows exist and hold a value: a missing row or a null
+    propagates through every block that covers it.  All lags share one
+    window specification, so the series is shuffled and sorted once.
+    """
+    w = series_window(keys)
+    top = max(windows).bit_length() - 1
+    v = F.col(value)
+    base = df.columns
+    cur = df.select("*", v.alias("_m0"), F.when(v.isNotNull(), F.lit(0.0)).alias("_q0"), v.alias("_lo0"), v.alias("_hi0"))
+    for k in range(1, top + 1):
+        h = 2 ** (k - 1)
+        ma, qa, loa, hia = (F.col(f"_{x}{k - 1}") for x in ("m", "q", "lo", "hi"))
+        mb, qb, lob, hib = (F.lag(f"_{x}{k - 1}", h).over(w) for x in ("m", "q", "lo", "hi"))
+        both = loa.isNotNull() & lob.isNotNull()
+        cur = cur.select(
+            "*",
+            ((ma + mb) / 2).alias(f"_m{k}"),
+            (qa + qb + (ma - mb) * (ma - mb) * (h / 2.0)).alias(f"_q{k}"),
+            F.when(both, F.least(loa, lob)).alias(f"_lo{k}"),
+            F.when(both, F.greatest(hia, hib)).alias(f"_hi{k}"),
+        )
+    out = []
+    for n in windows:
+        blocks = []
+        offset = 0
+        for k in range(n.bit_length() - 1, -1, -1):
+            if n & (1 << k):
+                def at(x: str, k=k, offset=offset) -> Column:
+                    c = f"_{x}{k}"
+                    return F.col(c) if offset == 0 else F.lag(c, offset).over(w)
+                blocks.append((2 ** k, at("m"), at("q"), at("lo"), at("hi")))
+                offset += 2 ** k
+        size, m, q, lo, hi = blocks[0]
+        for bsize, bm, bq, blo, bhi in blocks[1:]:
+            total = size + bsize
+            d = bm - m
+            m = m + d * (bsize / total)
+            q = q + bq + d * d * (size * bsize / total)
+            ok = lo.isNotNull() & blo.isNotNull()
+            lo = F.when(ok, F.least(lo, blo))
+            hi = F.when(ok, F.greatest(hi, bhi))
+            size = total
+        exprs = {
+            "mean": m,
+            "std": F.when(m.isNotNull(), F.sqrt(q / (n - 1)) if n > 1 else F.lit(None).cast("double")),
+            "min": lo,
+            "max": hi,
+        }
+        out += [exprs[s].alias(f"{value}_rolling_{s}_{n}") for s in stats]
+    return cur.select(*[F.col(f"`{c}`") for c in base], *out)
+
+
+def sliding_rolling_features(
+    df: DataFrame,
+    value: str = "value",
+    windows: Sequence[int] = ROLLING_WINDOWS,
+    stats: Sequence[str] = ROLLING_STATS,
+    keys: Sequence[str] = SERIES_KEYS,
+) -> DataFrame:
+    """The same statistics from plain sliding frames, for checking ``rolling_features``."""
     return df.select("*", *rolling_columns(value, windows, stats, keys))
 
 

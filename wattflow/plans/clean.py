@@ -8,7 +8,7 @@ The only shuffle is the final global sort, which Spark range-partitions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType, TimestampNTZType
 
@@ -53,13 +53,18 @@ def clean_readings(raw: DataFrame, weekend_start: int = CLEANER_WEEKEND_START, k
 
 
 def run_clean_job(spark: SparkSession, raw: DataFrame, out_dir: str) -> dict:
-    """Writes the cleaned CSV (sorted by period) and its audit; returns their paths."""
+    """Writes the cleaned CSV (sorted by period) and its audit; returns their paths.
+
+    The cleaned row count is observed above the global sort while the table
+    is written (the sort's sampling pass runs below it), and the raw count
+    comes from Parquet metadata, so the audit costs no extra pass.
+    """
+    after = Observation("rows_after")
     cleaned = clean_readings(raw)
-    table = write_csv(cleaned, f"{out_dir}/cleaned", sort_by=("period",))
-    rows_before = raw.count()
-    rows_after = spark.read.option("header", True).csv(table).count()
+    ordered = cleaned.orderBy("period").observe(after, F.count(F.lit(1)).alias("rows"))
+    table = write_csv(ordered, f"{out_dir}/cleaned")
     audit = spark.createDataFrame(
-        [(rows_before, len(raw.columns), rows_after, len(cleaned.columns))],
+        [(raw.count(), len(raw.columns), after.get["rows"], len(cleaned.columns))],
         "rows_before long, columns_before int, rows_after long, columns_after int",
     )
     write_json_row(audit, f"{out_dir}/audit")
