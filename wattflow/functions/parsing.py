@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# White space characters removed from both ends before any text is judged.
+# White space characters removed from both ends before any text is checked.
 WHITE_SPACE = " \t\n\r\f\v"
 
 # The two accepted spellings of an hour: ISO hour-only text and a full time.

@@ -2,7 +2,7 @@
 
 Validation rules, per-run audits, coverage, gaps, null stretches, late
 arrivals and merge audits.  Everything is a grouping or a per-series window;
-the reference tables (respondents, the fuel catalog) are small dimension
+the catalogs (respondents, fuel types) are small dimension
 tables joined by key.
 """
 

@@ -1,6 +1,6 @@
 """DuckDB SQL stating what the named queries return.
 
-Each query with a reference statement has ``sql/<name>.sql``.  Statements
+Each query with a DuckDB statement of its result has ``sql/<name>.sql``.  Statements
 run after the shared ``current_observations.sql`` CTEs (typed readings,
 usable readings, current observations, cleaned rows); one that starts with
 a comma adds CTEs of its own.  Tables are DuckDB views named as the data
