@@ -44,14 +44,17 @@ def start_observation_stream(spark: SparkSession, readings: DataFrame, store: Ob
         usable = usable_readings(batch)
         store.write_batch(usable, batch_id)
         if totals_path:
-            hours = usable.select("respondent", "period").distinct()
-            current = store.read().join(hours, ["respondent", "period"], "left_semi")
+            hours = usable.select("respondent", "period").distinct().persist()
+            # The days a batch touches are few (bounded by the covered span).
+            days = [r[0] for r in hours.select(F.to_date("period")).distinct().collect()]
+            current = store.read_days(days).join(hours, ["respondent", "period"], "left_semi")
             totals = current.groupBy("respondent", "period").agg(
                 F.coalesce(F.sum("value"), F.lit(0.0)).alias("total_generation"),
                 F.count(F.lit(1)).alias("fuels"),
                 F.max("fetched_at").alias("last_fetched_at"),
             )
             totals.write.mode("overwrite").parquet(f"{totals_path}/batch={batch_id}")
+            hours.unpersist()
 
     w = readings.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")

@@ -6,8 +6,9 @@ commutative and associative: merging the same readings twice, or in another
 order, gives the same table.  The store exploits that:
 
 * every merge appends the candidate winners of its input as one batch folder
-  (``changes/batch=<id>``), written with overwrite so a replayed batch
-  replaces its own folder instead of adding rows;
+  (``changes/batch=<id>``, partitioned by the day of the period), written
+  with overwrite so a replayed batch replaces its own folder instead of
+  adding rows;
 * the table is the per-key maximum over all batch folders, which Spark
   computes with a map-side combined aggregation;
 * ``compact`` folds the log into a single snapshot batch when it grows long.
@@ -17,6 +18,8 @@ Only the rows a batch changes are written, never the whole table.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,7 +44,7 @@ class ObservationTable:
 
     def _batches(self) -> DataFrame | None:
         try:
-            return self.spark.read.schema(OBSERVATION_SCHEMA + ", batch bigint").parquet(self.changes)
+            return self.spark.read.schema(OBSERVATION_SCHEMA + ", batch bigint, day date").parquet(self.changes)
         except Exception as err:  # an empty store has no folder yet
             if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
                 return None
@@ -49,8 +52,8 @@ class ObservationTable:
 
     def write_batch(self, readings: DataFrame, batch: int) -> None:
         """Appends the winners among ``readings`` (typed, usable rows) as batch ``batch``."""
-        winners = merge_winners(readings.select(*OBSERVATION_COLUMNS))
-        winners.write.mode("overwrite").parquet(f"{self.changes}/batch={batch}")
+        winners = merge_winners(readings.select(*OBSERVATION_COLUMNS)).withColumn("day", F.to_date("period"))
+        winners.write.mode("overwrite").partitionBy("day").parquet(f"{self.changes}/batch={batch}")
 
     def merge(self, readings: DataFrame, batch: int | None = None) -> None:
         """Merges typed usable readings; rerunning with the same input changes nothing."""
@@ -64,14 +67,18 @@ class ObservationTable:
         log = self._batches()
         if log is None:
             return self.spark.createDataFrame([], OBSERVATION_SCHEMA)
+        batches = {m.group(1) for f in log.inputFiles() if (m := re.search(r"/batch=(\d+)/", f))}
+        if len(batches) == 1:
+            # A batch already holds one winner per key.
+            return log.select(*OBSERVATION_COLUMNS)
         return merge_winners(log.select(*OBSERVATION_COLUMNS)).select(*OBSERVATION_COLUMNS)
 
-    def read_keys(self, keys: DataFrame) -> DataFrame:
-        """Current rows for the given (respondent, series, period) keys only."""
+    def read_days(self, days: list) -> DataFrame:
+        """Current rows whose period falls on one of ``days``; other days' files are not read."""
         log = self._batches()
-        if log is None:
+        if log is None or not days:
             return self.spark.createDataFrame([], OBSERVATION_SCHEMA)
-        hit = log.join(keys.select(*KEY).distinct(), list(KEY), "left_semi")
+        hit = log.where(F.col("day").isin(days))
         return merge_winners(hit.select(*OBSERVATION_COLUMNS)).select(*OBSERVATION_COLUMNS)
 
     def compact(self) -> None:
@@ -81,4 +88,5 @@ class ObservationTable:
             return
         top = log.agg(F.max("batch")).first()[0]
         snapshot = f"{self.changes}/batch={top + 1}"
-        merge_winners(log.select(*OBSERVATION_COLUMNS)).write.mode("overwrite").parquet(snapshot)
+        merged = merge_winners(log.select(*OBSERVATION_COLUMNS)).withColumn("day", F.to_date("period"))
+        merged.write.mode("overwrite").partitionBy("day").parquet(snapshot)
