@@ -67,3 +67,15 @@ def test_clean_job_requires_columns(spark, sf001):
         assert "value" in str(err)
     else:
         raise AssertionError("missing column not reported")
+
+
+def test_forecast_job_reports_every_series(spark, sf001):
+    rep = queries.forecast_job(spark, sf001).toPandas()
+    split = queries.train_test_split(spark, sf001)
+    n_series = split.select("respondent", "series").distinct().count()
+    assert len(rep) == n_series
+    ok = rep[rep.status == "ok"]
+    assert len(ok) > 0
+    assert ok.phi.abs().lt(1).all() and ok.theta.abs().lt(1).all()
+    assert (ok.rmse.dropna() >= 0).all()
+    assert set(rep.status) <= {"ok", "too_short", "non_finite"}
