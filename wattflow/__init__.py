@@ -6,4 +6,4 @@ statistical features, cut into training sequences, and forecast per series.
 Every step is a DataFrame transformation that Spark plans and distributes.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from wattflow.operators.forecast import arima_fit, arima_forecast, chronological_split, forecast_rmse
 from wattflow.operators.windows import SERIES_KEYS
+from wattflow.session import reliable_checkpoint
 
 
 def forecast_report(obs: DataFrame, train_size: float = 0.8) -> DataFrame:
     """Per series: model status and coefficients, row counts and test RMSE."""
-    split = chronological_split(obs, train_size).checkpoint()
-    models = arima_fit(split).checkpoint()
+    split = reliable_checkpoint(chronological_split(obs, train_size))
+    models = reliable_checkpoint(arima_fit(split))
     scores = forecast_rmse(arima_forecast(split, models))
     counts = split.groupBy(*SERIES_KEYS).agg(F.count_if(F.col("split") == "test").alias("test_rows"))
     return (

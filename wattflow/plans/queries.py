@@ -20,7 +20,7 @@ from wattflow.plans import etl as etl_plan
 from wattflow.plans import features as feature_plan
 from wattflow.plans import sequences as sequence_plan
 from wattflow.plans.forecast import forecast_report
-from wattflow.session import job_dir
+from wattflow.session import job_dir, reliable_checkpoint
 from wattflow.sources import pages as page_source
 
 OBS = ("respondent", "series", "period", "value")
@@ -324,12 +324,12 @@ def arima_fit(spark: SparkSession, base: str) -> DataFrame:
 
 
 def arima_forecast(spark: SparkSession, base: str) -> DataFrame:
-    split = train_test_split(spark, base).checkpoint()
+    split = reliable_checkpoint(train_test_split(spark, base))
     return forecast.arima_forecast(split, forecast.arima_fit(split))
 
 
 def forecast_rmse(spark: SparkSession, base: str) -> DataFrame:
-    split = train_test_split(spark, base).checkpoint()
+    split = reliable_checkpoint(train_test_split(spark, base))
     return forecast.forecast_rmse(forecast.arima_forecast(split, forecast.arima_fit(split)))
 
 

@@ -64,5 +64,18 @@ def job_dir(spark: SparkSession, job: str, source: str | None = None) -> str:
     instead of piling up new folders.  Without a source every call gets a
     fresh folder.
     """
+    from wattflow import __version__
+
     key = hashlib.sha1(source.encode()).hexdigest()[:12] if source else uuid.uuid4().hex[:12]
-    return f"{checkpoint_root(spark)}/wattflow/{job}/{key}"
+    # The library version is part of the path: a new layout never resumes old state.
+    return f"{checkpoint_root(spark)}/wattflow-{__version__}/{job}/{key}"
+
+
+def reliable_checkpoint(df):
+    """``df.checkpoint()`` into the shared checkpoint folder, making sure one is set.
+
+    Cuts the lineage of a table that several later passes read; the files
+    live on the shared folder, so they survive the loss of an executor.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
