@@ -130,18 +130,38 @@ def rolling_features(
     v = F.col(value)
     base = df.columns
     cur = df.select("*", v.alias("_m0"), F.when(v.isNotNull(), F.lit(0.0)).alias("_q0"), v.alias("_lo0"), v.alias("_hi0"))
-    for k in range(1, top + 1):
-        h = 2 ** (k - 1)
-        ma, qa, loa, hia = (F.col(f"_{x}{k - 1}") for x in ("m", "q", "lo", "hi"))
-        mb, qb, lob, hib = (F.lag(f"_{x}{k - 1}", h).over(w) for x in ("m", "q", "lo", "hi"))
+
+    def level(k: int, lag: int = 0) -> tuple:
+        names = [f"_{x}{k}" for x in ("m", "q", "lo", "hi")]
+        return tuple(F.col(c) if lag == 0 else F.lag(c, lag).over(w) for c in names)
+
+    def pair(a: tuple, b: tuple, h: int) -> tuple:
+        """Two adjacent blocks of h rows each into one block of 2h rows."""
+        (ma, qa, loa, hia), (mb, qb, lob, hib) = a, b
         both = loa.isNotNull() & lob.isNotNull()
-        cur = cur.select(
-            "*",
-            ((ma + mb) / 2).alias(f"_m{k}"),
-            (qa + qb + (ma - mb) * (ma - mb) * (h / 2.0)).alias(f"_q{k}"),
-            F.when(both, F.least(loa, lob)).alias(f"_lo{k}"),
-            F.when(both, F.greatest(hia, hib)).alias(f"_hi{k}"),
+        return (
+            (ma + mb) / 2,
+            qa + qb + (ma - mb) * (ma - mb) * (h / 2.0),
+            F.when(both, F.least(loa, lob)),
+            F.when(both, F.greatest(hia, hib)),
         )
+
+    def named(block: tuple, k: int) -> list[Column]:
+        return [c.alias(f"_{x}{k}") for c, x in zip(block, ("m", "q", "lo", "hi"))]
+
+    # Each Window operator buffers its partition once, so two levels are
+    # built per operator from three lags of the level below.
+    k = 0
+    while k < top:
+        h = 2 ** k
+        up = pair(level(k), level(k, h), h)
+        if k + 2 <= top:
+            up_before = pair(level(k, 2 * h), level(k, 3 * h), h)
+            cur = cur.select("*", *named(up, k + 1), *named(pair(up, up_before, 2 * h), k + 2))
+            k += 2
+        else:
+            cur = cur.select("*", *named(up, k + 1))
+            k += 1
     out = []
     for n in windows:
         blocks = []
