@@ -280,7 +280,7 @@ def training_sequences(spark: SparkSession, base: str) -> DataFrame:
              "day_sin", "day_cos", "month_sin", "month_cos", "is_weekend", "is_business_hour", "is_peak_hour"]
     samples = cut_sequences(cal, feats, "value", 24, 1)
     out = job_dir(spark, "training_sequences", base) + "/samples"
-    samples.write.mode("overwrite").parquet(out)
+    samples.write.mode("overwrite").option("parquet.block.size", sequence_plan.SAMPLE_ROW_GROUP_BYTES).parquet(out)
     return spark.read.parquet(out)
 
 
@@ -296,10 +296,16 @@ def feature_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def sequence_job(spark: SparkSession, base: str) -> DataFrame:
+    """Builds and saves features, reloads them, and writes the training samples.
+
+    Returns the samples cut from the reloaded feature table (the rows the job
+    wrote), which avoids decoding the large nested sample arrays back from
+    Parquet just to hand them on.
+    """
     out = job_dir(spark, "sequences", base)
     paths = feature_plan.run_feature_job(spark, _values(spark, base), _fuel_names(spark, base), out)
-    seq = sequence_plan.run_sequence_job(spark, paths["table"], out)
-    return spark.read.parquet(seq["table"])
+    sequence_plan.run_sequence_job(spark, paths["table"], out)
+    return sequence_plan.cut_feature_sequences(spark.read.parquet(paths["table"]))
 
 
 # ------------------------------------------------------------ forecasting
