@@ -46,7 +46,12 @@ def first_rows(df: DataFrame, order: Sequence, n: int = 5) -> DataFrame:
 
 
 def newest_per_group(df: DataFrame, n: int, by: Sequence[str] = ("respondent",)) -> DataFrame:
-    """Per group, the ``n`` newest rows by period (series breaks ties), ranked."""
+    """Per group, the ``n`` newest rows by period (series breaks ties), ranked.
+
+    Over current observations a respondent holds at most one row per fuel
+    and hour, so its window partition is bounded by the covered span, not by
+    how often its raw rows were refetched.
+    """
     w = Window.partitionBy(*by).orderBy(F.col("period").desc(), F.col("series").asc())
     return df.select("*", F.row_number().over(w).cast("int").alias("rank")).where(F.col("rank") <= n)
 
