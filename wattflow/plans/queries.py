@@ -67,7 +67,10 @@ def late_arrivals(spark: SparkSession, base: str) -> DataFrame:
 
 
 def merge_audit(spark: SparkSession, base: str) -> DataFrame:
-    return quality.merge_audit(_raw(spark, base))
+    """Counts of keys each landed run inserted, updated or left unchanged, recorded as a table."""
+    out = job_dir(spark, "merge_audit", base) + "/audit"
+    quality.merge_audit(_raw(spark, base)).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
 
 
 # ------------------------------------------------------------ calendar and mix
@@ -145,7 +148,8 @@ def describe_cleaned(spark: SparkSession, base: str) -> DataFrame:
 def table_manifest(spark: SparkSession, base: str) -> DataFrame:
     c = _cleaned(spark, base)
     m = stats.table_manifest(c)
-    out = job_dir(spark, "manifest", base)
+    # Beside the cleaned table that the cleaning job writes for the same input.
+    out = job_dir(spark, "clean", base)
     m.coalesce(1).write.mode("overwrite").json(f"{out}/manifest")
     return spark.read.schema("column_name string, position int, data_type string, null_count bigint, rows bigint").json(
         f"{out}/manifest"
