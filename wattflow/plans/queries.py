@@ -271,7 +271,8 @@ def scale_minmax(spark: SparkSession, base: str) -> DataFrame:
 
 def scaler_fit(spark: SparkSession, base: str) -> DataFrame:
     fitted = scale.fit_scaler(_values(spark, base), ["value"])
-    out = job_dir(spark, "scaler", base) + "/scaler"
+    # Beside the feature table that the feature job writes for the same input.
+    out = job_dir(spark, "features", base) + "/value_scaler"
     scale.save_scaler(fitted, out)
     return scale.load_scaler(spark, out)
 
