@@ -188,3 +188,13 @@ def merge_audit(raw: DataFrame) -> DataFrame:
         "run_id", "respondent", "rows",
         *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("inserted", "updated", "unchanged")],
     )
+
+
+def daily_completeness(obs: DataFrame) -> DataFrame:
+    """Per series and calendar day: rows, rows with a value, and the share of the day's 24 hours reported."""
+    d = obs.withColumn("day", F.to_date("period"))
+    g = d.groupBy(*SERIES_KEYS, "day").agg(
+        F.count(F.lit(1)).alias("hours_observed"),
+        F.count("value").alias("hours_with_value"),
+    )
+    return g.withColumn("completeness", F.col("hours_with_value") / F.lit(24.0))

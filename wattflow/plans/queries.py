@@ -183,6 +183,10 @@ def hour_grid(spark: SparkSession, base: str) -> DataFrame:
     return quality.hour_grid(_values(spark, base))
 
 
+def daily_completeness(spark: SparkSession, base: str) -> DataFrame:
+    return quality.daily_completeness(_values(spark, base))
+
+
 def null_stretches(spark: SparkSession, base: str) -> DataFrame:
     return quality.null_stretches(_values(spark, base))
 
