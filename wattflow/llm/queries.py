@@ -12,7 +12,19 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattflow.llm import contamination, exact_dedup, pieces, quality, simhash, toxicity
+from wattflow.llm import (
+    contamination,
+    exact_dedup,
+    licenses,
+    main_text,
+    pieces,
+    quality,
+    repeats,
+    simhash,
+    token_counts,
+    toxicity,
+)
+from wattflow.session import job_dir
 from wattflow.tables import read_table
 
 TOXIC_FROM = 0.3
@@ -79,3 +91,28 @@ def encode_and_decode(documents: DataFrame) -> DataFrame:
     return pieces.decode(encoded, vocabulary, "pieces", "decoded").select(
         "doc_id", F.size("pieces").cast("long").alias("n_pieces"), "pieces",
         (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("exact"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document repeats 100 bytes that start earlier, and a digest of what is left."""
+    return repeats.remove_repeats(read_table(spark, folder, "documents")).drop("kept")
+
+
+def token_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents, tokens and characters by source and language, from a store that takes in the whole corpus."""
+    version = "byte_bpe_50k"
+    counter = token_counts.byte_pair_counter(os.path.join(os.environ["TOKENIZER_DIR"], f"{version}.tiktoken"))
+    store = token_counts.TokenTotals(spark, job_dir(spark, "token-totals"), version, counter)
+    store.apply("documents", read_table(spark, folder, "documents"))
+    return store.totals()
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = read_table(spark, folder, "pages").select("page_id", "url", "html")
+    return main_text.extract_main_text(pages, "found").select("page_id", "url", "found.text", "found.n_chars")
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line or block of a document that states a licence."""
+    return licenses.find_licenses(read_table(spark, folder, "documents"))
