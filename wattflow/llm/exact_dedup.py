@@ -62,7 +62,7 @@ def drop_copies(documents: DataFrame, *, doc_id: str = "doc_id", text: str = "te
         digest(text).alias(key), normalised(text).alias(whole), F.pmod(F.spark_partition_id(), F.lit(salts)).alias(salt),
         F.struct(F.col(doc_id).alias("winner_id"), F.col(text).isNull().alias("was_null"),
                  F.struct(*[F.col(c) for c in documents.columns if c != text]).alias("rest")).alias(row))
-    salted = first.groupBy(key, whole, salt).agg(F.max_by(row, F.col(row)["winner_id"]).alias(row))
-    final = salted.groupBy(key, whole).agg(F.max_by(row, F.col(row)["winner_id"]).alias(row))
+    largest = F.max_by(row, F.struct(F.col(row)["winner_id"])).alias(row)  # in a struct, null ids sort first
+    final = first.groupBy(key, whole, salt).agg(largest).groupBy(key, whole).agg(largest)
     back = F.when(~F.col(row)["was_null"], F.col(whole)).alias(text)
     return final.select(*[back if c == text else F.col(row)["rest"][c].alias(c) for c in documents.columns])

@@ -28,7 +28,7 @@ SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
 HASH_SEED = 42
 #: Larger buckets are not compared pair by pair (see ``_links``).
-PAIRWISE = 256
+PAIRWISE = 4096
 #: Cost of comparing two fingerprints, in units of writing one bucket row.
 COMPARE_COST = 0.02
 _CHUNK = 1 << 16
