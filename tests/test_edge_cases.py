@@ -218,8 +218,8 @@ def test_arima_job_forecasts_every_test_row(spark):
     status = {r.series: r.status for r in models.collect()}
     assert status == {"a": "ok", "short": "too_short"}
     fc = forecast.arima_forecast(split, models)
-    assert fc.count() == 40
-    rmse = forecast.forecast_rmse(fc).first()
+    assert {r.series: r["count"] for r in fc.groupBy("series").count().collect()} == {"a": 40, "short": 1}
+    rmse = forecast.forecast_rmse(fc).where("series = 'a'").first()
     assert rmse.test_rows == 40 and rmse.rmse > 0
 
 

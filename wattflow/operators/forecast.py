@@ -19,7 +19,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
@@ -34,7 +34,7 @@ try:
 except (ImportError, AttributeError):
     pass
 
-MIN_TRAIN_ROWS = 10
+MAX_STEPS = 500
 
 
 def chronological_split(obs: DataFrame, train_size: float = 0.8, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
@@ -69,12 +69,12 @@ def random_walk_backtest(split: DataFrame, keys: Sequence[str] = SERIES_KEYS) ->
 # ---------------------------------------------------------------- fitting
 
 def _css_residuals(w: np.ndarray, phi: float, theta: float) -> np.ndarray:
-    """Residuals e_t = w_t - phi*w_{t-1} - theta*e_{t-1}, t >= 1, with e_0 = 0.
+    """Residuals e_t = w_t - phi*w_{t-1} - theta*e_{t-1}, with w and e zero before the first.
 
     The recursion is a causal filter with kernel (-theta)^k, evaluated as one
     FFT convolution instead of a Python loop over the series.
     """
-    u = w[1:] - phi * w[:-1]
+    u = w - phi * np.r_[0.0, w[:-1]]
     m = u.size
     if m == 0:
         return u
@@ -100,15 +100,18 @@ def _hannan_rissanen(w: np.ndarray) -> tuple[float, float]:
     return float(np.clip(phi, -0.95, 0.95)), float(np.clip(theta, -0.95, 0.95))
 
 
-def _nelder_mead(f, x0: np.ndarray, steps: int = 300, tol: float = 1e-10) -> np.ndarray:
+def _nelder_mead(f, x0: np.ndarray, steps: int = MAX_STEPS, tol: float = 1e-10) -> tuple[np.ndarray, bool]:
+    """The best point found, and whether the search settled there."""
     n = x0.size
     pts = [x0] + [x0 + np.eye(n)[i] * 0.1 for i in range(n)]
     vals = [f(p) for p in pts]
+    settled = False
     for _ in range(steps):
         order = np.argsort(vals)
         pts = [pts[i] for i in order]
         vals = [vals[i] for i in order]
         if abs(vals[-1] - vals[0]) <= tol * (abs(vals[0]) + tol):
+            settled = True
             break
         centroid = np.mean(pts[:-1], axis=0)
         xr = centroid + (centroid - pts[-1])
@@ -127,36 +130,40 @@ def _nelder_mead(f, x0: np.ndarray, steps: int = 300, tol: float = 1e-10) -> np.
             else:
                 pts = [pts[0]] + [pts[0] + 0.5 * (p - pts[0]) for p in pts[1:]]
                 vals = [vals[0]] + [f(p) for p in pts[1:]]
-    return pts[int(np.argmin(vals))]
+    return pts[int(np.argmin(vals))], settled
 
 
 def fit_arima_111(y: np.ndarray) -> dict:
-    """CSS fit of ARIMA(1,1,1) without constant to one ordered series."""
-    out = {"phi": None, "theta": None, "sigma2": None, "css": None,
-           "last_value": None, "last_diff": None, "last_resid": None, "status": "ok"}
-    if y.size < MIN_TRAIN_ROWS:
-        out["status"] = "too_short"
-        return out
+    """CSS fit of ARIMA(1,1,1) without constant to one ordered series.
+
+    Where there is nothing to fit (fewer than two steps, or none that is not
+    zero) both coefficients are 0, and the forecast is the last value.
+    """
     if not np.all(np.isfinite(y)):
-        out["status"] = "non_finite"
-        return out
+        y, status = y[np.isfinite(y)], "non_finite"
+    else:
+        status = "ok"
     w = np.diff(y)
-    scale = float(np.std(w)) or 1.0
-    ws = w / scale
-    phi0, theta0 = _hannan_rissanen(ws)
-
-    def css(z: np.ndarray) -> float:
-        e = _css_residuals(ws, float(np.tanh(z[0])), float(np.tanh(z[1])))
-        return float(e @ e)
-
-    z = _nelder_mead(css, np.arctanh(np.array([phi0, theta0])))
-    phi, theta = float(np.tanh(z[0])), float(np.tanh(z[1]))
+    phi = theta = 0.0
+    scale = float(np.sqrt(np.mean(w ** 2))) if w.size else 0.0
+    if w.size < 2 or scale == 0:
+        status = "too_short" if w.size < 2 else "constant"
+    else:
+        ws = w / scale
+
+        def css(z: np.ndarray) -> float:
+            e = _css_residuals(ws, float(np.tanh(z[0])), float(np.tanh(z[1])))
+            return float(e @ e)
+
+        grid = [np.arctanh([a, b]) for a in (-0.8, -0.3, 0.3, 0.8) for b in (-0.8, -0.3, 0.3, 0.8)]
+        z, settled = _nelder_mead(css, min([np.arctanh(np.array(_hannan_rissanen(ws))), *grid], key=css))
+        phi, theta = (float(np.clip(np.tanh(c), -0.999999, 0.999999)) for c in z)
+        if not settled:
+            status = "not_converged"
     e = _css_residuals(w, phi, theta)
-    out.update(
-        phi=phi, theta=theta, css=float(e @ e), sigma2=float(e @ e) / max(e.size, 1),
-        last_value=float(y[-1]), last_diff=float(w[-1]), last_resid=float(e[-1]) if e.size else 0.0,
-    )
-    return out
+    return {"phi": phi, "theta": theta, "css": float(e @ e), "sigma2": float(e @ e) / max(e.size, 1),
+            "last_value": float(y[-1]) if y.size else None, "last_diff": float(w[-1]) if w.size else 0.0,
+            "last_resid": float(e[-1]) if e.size else 0.0, "status": status}
 
 
 MODEL_FIELDS = [
@@ -199,16 +206,29 @@ def arima_forecast(split: DataFrame, models: DataFrame, keys: Sequence[str] = SE
     """
     keys = list(keys)
     test = split.where(F.col("split") == "test").select(*keys, "period", "position", "value")
-    m = models.where(F.col("status") == "ok").select(*keys, "phi", "theta", "last_position", "last_value", "last_diff", "last_resid")
-    j = test.join(m, keys)
-    h = (F.col("position") - F.col("last_position")).cast("double")
-    w1 = F.col("phi") * F.col("last_diff") + F.col("theta") * F.col("last_resid")
-    growth = F.when(F.abs(F.col("phi") - 1) < 1e-12, h).otherwise((1 - F.pow(F.col("phi"), h)) / (1 - F.col("phi")))
-    return j.select(
-        *keys, "period", h.cast("long").alias("step"),
-        (F.col("last_value") + w1 * growth).alias("forecast"),
-        F.col("value").alias("actual"),
-    )
+    j = test.join(models.select(*keys, *STATE), keys, "left")  # a series without training rows has null forecasts
+    step = F.col("position") - F.coalesce("last_position", F.lit(0))
+    return j.select(*keys, "period", step.alias("step"), _forecast(step).alias("forecast"), F.col("value").alias("actual"))
+
+
+STATE = ("phi", "theta", "last_position", "last_value", "last_diff", "last_resid")
+
+
+def _forecast(step: Column) -> Column:
+    """The level ``step`` steps after the end of a model's rows."""
+    h = step.cast("double")
+    first = F.col("phi") * F.col("last_diff") + F.col("theta") * F.col("last_resid")
+    return F.col("last_value") + first * (1 - F.pow(F.col("phi"), h)) / (1 - F.col("phi"))
+
+
+def forecast_ahead(obs: DataFrame, steps: int = 24, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
+    """Each series' next ``steps`` hours after its last value, with the model fitted on all its values."""
+    keys = list(keys)
+    rows = chronological_split(obs, 1.0, keys)
+    last = rows.groupBy(*keys).agg(F.max("period").alias("last_period"))
+    ahead = arima_fit(rows, keys).join(last, keys).select("*", F.explode(F.sequence(F.lit(1), F.lit(steps))).alias("step"))
+    return ahead.select(*keys, "step", (F.col("last_period") + F.make_dt_interval(hours="step")).alias("period"),
+                        _forecast(F.col("step")).alias("forecast"), "phi", "theta")
 
 
 def forecast_rmse(forecasts: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:

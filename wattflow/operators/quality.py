@@ -28,7 +28,7 @@ def with_reason(raw: DataFrame, respondents: DataFrame, fuel_types: DataFrame) -
     j = (
         raw.join(known, raw["respondent"] == known["_r"], "left")
         # The fuel catalog is a fixed dozen rows.
-        .join(F.broadcast(fuels), raw["fueltype"] == fuels["_f"], "left")
+        .join(fuels, raw["fueltype"] == fuels["_f"], "left")
     )
     series = parse_series("type_name")
     reason = (
@@ -72,6 +72,19 @@ def _hour_index(c):
     return F.floor(micros_since_epoch(c) / _HOUR_MICROS)
 
 
+def _hour_up(c):
+    """The first whole hour that is not before a timestamp."""
+    return F.date_trunc("HOUR", c + F.expr("INTERVAL '59:59.999999' MINUTE TO SECOND")).cast("timestamp_ntz")
+
+
+def _hour_down(c):
+    return F.date_trunc("HOUR", c).cast("timestamp_ntz")
+
+
+def _is_whole_hour(c):
+    return c == _hour_down(c)
+
+
 def series_coverage(obs: DataFrame) -> DataFrame:
     """First and last hour, rows, null values and missing hours per series."""
     g = obs.groupBy(*SERIES_KEYS).agg(
@@ -79,9 +92,9 @@ def series_coverage(obs: DataFrame) -> DataFrame:
         F.max("period").alias("last_period"),
         F.count(F.lit(1)).alias("observations"),
         F.count_if(F.col("value").isNull()).alias("null_values"),
-        F.count_distinct(_hour_index(F.col("period"))).alias("_hours"),
+        F.count_distinct(F.when(_is_whole_hour(F.col("period")), F.col("period"))).alias("_hours"),
     )
-    span = _hours_between(F.col("first_period"), F.col("last_period")) + 1
+    span = _hours_between(_hour_up(F.col("first_period")), _hour_down(F.col("last_period"))) + 1
     return g.select(
         *SERIES_KEYS, "first_period", "last_period", "observations", "null_values",
         (span - F.col("_hours")).cast("long").alias("missing_hours"),
@@ -91,8 +104,11 @@ def series_coverage(obs: DataFrame) -> DataFrame:
 def hour_gaps(obs: DataFrame) -> DataFrame:
     """Maximal runs of missing hours inside each series."""
     w = series_window()
-    prev = F.lag("period", 1).over(w)
-    x = obs.select(*SERIES_KEYS, "period", prev.alias("prev"))
+    # Rows off the whole hour fill none; only as the first or last row do they bound the series.
+    ends = F.lag("period", 1).over(w).isNull() | F.lead("period", 1).over(w).isNull()
+    x = obs.select(*SERIES_KEYS, "period", ends.alias("ends")).where(F.col("ends") | _is_whole_hour(F.col("period")))
+    x = x.select(*SERIES_KEYS, _hour_up(F.col("period")).alias("period"),
+                 F.lag(_hour_down(F.col("period")), 1).over(w).alias("prev"))
     x = x.where(F.col("prev").isNotNull()).withColumn("step", _hours_between(F.col("prev"), F.col("period")))
     gaps = x.where(F.col("step") > 1)
     return gaps.select(
@@ -104,12 +120,12 @@ def hour_gaps(obs: DataFrame) -> DataFrame:
 
 
 def hour_grid(obs: DataFrame) -> DataFrame:
-    """Every hour of each respondent's span for each of its fuels.
+    """Every whole hour of each respondent's span for each of its fuels.
 
     The grid is generated per series from the respondent's span and joined
     back to the observations on the full key, both sides partitioned by it.
     """
-    span = obs.groupBy("respondent").agg(F.min("period").alias("lo"), F.max("period").alias("hi"))
+    span = obs.groupBy("respondent").agg(_hour_up(F.min("period")).alias("lo"), _hour_down(F.max("period")).alias("hi")).where("lo <= hi")
     series = obs.select(*SERIES_KEYS).distinct()
     grid = series.join(span, "respondent").select(
         *SERIES_KEYS, F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 HOUR"))).alias("period")

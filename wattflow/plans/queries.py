@@ -180,7 +180,7 @@ def hour_gaps(spark: SparkSession, base: str) -> DataFrame:
 
 
 def hour_grid(spark: SparkSession, base: str) -> DataFrame:
-    return quality.hour_grid(_values(spark, base))
+    return quality.hour_grid(reliable_checkpoint(_values(spark, base)))
 
 
 def daily_completeness(spark: SparkSession, base: str) -> DataFrame:
@@ -348,6 +348,11 @@ def forecast_rmse(spark: SparkSession, base: str) -> DataFrame:
     return forecast.forecast_rmse(forecast.arima_forecast(split, forecast.arima_fit(split)))
 
 
+def forecast_ahead(spark: SparkSession, base: str) -> DataFrame:
+    """The 24 hours after each series' last value, by a model of all its values."""
+    return forecast.forecast_ahead(_values(spark, base))
+
+
 def forecast_job(spark: SparkSession, base: str) -> DataFrame:
     return forecast_report(_values(spark, base))
 
@@ -388,16 +393,23 @@ def etl_run(spark: SparkSession, base: str) -> DataFrame:
 
 # ------------------------------------------------------------ streams
 
+def _stream_dir(spark: SparkSession, job: str, base: str) -> str:
+    """A stream's folder: the same as long as the readings are only added to."""
+    from wattflow.streaming.observations import input_version
+
+    return job_dir(spark, job, input_version(spark, tables.table_path(base, "fuel_readings")))
+
+
 def observation_stream(spark: SparkSession, base: str) -> DataFrame:
     from wattflow.streaming import observations as stream
 
-    return stream.run_until_caught_up(spark, tables.table_path(base, "fuel_readings"), job_dir(spark, "observation_stream", base))
+    return stream.run_until_caught_up(spark, tables.table_path(base, "fuel_readings"), _stream_dir(spark, "observation_stream", base))
 
 
 def stream_period_totals(spark: SparkSession, base: str) -> DataFrame:
     from wattflow.streaming import observations as stream
 
-    return stream.run_totals_until_caught_up(spark, tables.table_path(base, "fuel_readings"), job_dir(spark, "stream_totals", base))
+    return stream.run_totals_until_caught_up(spark, tables.table_path(base, "fuel_readings"), _stream_dir(spark, "stream_totals", base))
 
 
 def stream_quarantine(spark: SparkSession, base: str) -> DataFrame:
@@ -405,5 +417,5 @@ def stream_quarantine(spark: SparkSession, base: str) -> DataFrame:
 
     return stream.run_until_caught_up(
         spark, tables.table_path(base, "fuel_readings"), tables.read_table(spark, base, "respondents"),
-        tables.read_table(spark, base, "fuel_types"), job_dir(spark, "stream_quarantine", base),
+        tables.read_table(spark, base, "fuel_types"), _stream_dir(spark, "stream_quarantine", base),
     )

@@ -1,4 +1,4 @@
-, span AS (SELECT respondent, min(period) AS lo, max(period) AS hi FROM obs GROUP BY respondent),
+, span AS (SELECT respondent, date_trunc('hour', min(period) + INTERVAL '1 hour' - INTERVAL '1 microsecond') AS lo, date_trunc('hour', max(period)) AS hi FROM obs GROUP BY respondent),
 s AS (SELECT DISTINCT respondent, series FROM obs),
 grid AS (
   SELECT s.respondent, s.series, unnest(generate_series(span.lo, span.hi, INTERVAL 1 HOUR)) AS period

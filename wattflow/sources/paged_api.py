@@ -1,7 +1,7 @@
 """Parallel ingest from a paged web API as a Spark data source.
 
 A fetch run reads a respondent's newest records first, ``page_size`` per
-request, up to ``max_pages`` requests.  Here each (respondent, page) is one
+request, to the last page unless ``max_pages`` sets a limit.  Here each (respondent, page) is one
 input partition, so executors fetch pages in parallel instead of one
 process looping over them.  Pages past the end of the data come back empty
 and give no rows.
@@ -17,8 +17,7 @@ Usage::
     source = paged_source(my_transport)
     spark.dataSource.register(source)
     df = (spark.read.format(source.name())
-          .option("respondents", "TRGA,RD0011").option("page_size", 5000)
-          .option("max_pages", 10).load())
+          .option("respondents", "TRGA,RD0011").option("page_size", 5000).load())
 """
 
 from __future__ import annotations
@@ -60,9 +59,18 @@ def decode_page(body: str) -> list[dict]:
     return data
 
 
+def page_count(body: str, page_size: int) -> int:
+    """Pages that hold all records the response announces; 1 if it announces none."""
+    response = json.loads(body).get("response") or {}
+    return max(1, -(-int(response.get("total") or 0) // page_size))
+
+
 class PageRequest(InputPartition):
-    def __init__(self, respondent: str, page_no: int, page_size: int):
+    """One page; the last one of a respondent also reads on until a page is short."""
+
+    def __init__(self, respondent: str, page_no: int, page_size: int, reads_on: bool = False):
         super().__init__((respondent, page_no))
+        self.reads_on = reads_on
         self.respondent = respondent
         self.page_no = page_no
         self.page_size = page_size
@@ -73,16 +81,30 @@ class _PagedReader(DataSourceReader):
         self.transport = transport
         self.respondents = [r.strip() for r in options.get("respondents", "").split(",") if r.strip()]
         self.page_size = int(options.get("page_size", 5000))
-        self.max_pages = int(options.get("max_pages", 10))
+        self.max_pages = int(options["max_pages"]) if "max_pages" in options else None
 
     def partitions(self):
-        return [PageRequest(r, p, self.page_size) for r in self.respondents for p in range(self.max_pages)]
+        if self.max_pages is not None:
+            return [PageRequest(r, p, self.page_size) for r in self.respondents for p in range(self.max_pages)]
+        counts = {r: page_count(self.transport(r, 0, self.page_size), self.page_size) for r in self.respondents}
+        return [PageRequest(r, p, self.page_size, p == n - 1) for r, n in counts.items() for p in range(n)]
 
     def read(self, partition: PageRequest) -> Iterator[tuple]:
-        body = self.transport(partition.respondent, partition.page_no * partition.page_size, partition.page_size)
-        for i, r in enumerate(decode_page(body)):
+        page_no, records = partition.page_no, self._page(partition, partition.page_no)
+        yield from self._rows(partition, page_no, records)
+        while partition.reads_on and len(records) >= partition.page_size:
+            page_no += 1
+            records = self._page(partition, page_no)
+            yield from self._rows(partition, page_no, records)
+
+    def _page(self, partition: PageRequest, page_no: int) -> list[dict]:
+        return decode_page(self.transport(partition.respondent, page_no * partition.page_size, partition.page_size))
+
+    @staticmethod
+    def _rows(partition: PageRequest, page_no: int, records: list[dict]) -> Iterator[tuple]:
+        for i, r in enumerate(records):
             yield (
-                partition.respondent, partition.page_no, i,
+                partition.respondent, page_no, i,
                 _text(r.get("period")), _text(r.get("respondent")), _text(r.get("respondent-name")),
                 _text(r.get("fueltype")), _text(r.get("type-name")), _text(r.get("value")), _text(r.get("value-units")),
             )

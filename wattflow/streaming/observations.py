@@ -17,7 +17,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattflow.operators.mix import period_mix
 from wattflow.operators.observations import usable_readings
 from wattflow.streaming.store import ObservationTable
 
@@ -36,6 +35,16 @@ def reading_stream(spark: SparkSession, path: str, files_per_trigger: int = 16)
     return reader.parquet(path)
 
 
+def input_version(spark: SparkSession, path: str) -> str:
+    """The path with its oldest file's name, size and time.
+
+    New files leave it as it is.  Where the table was replaced it changes, so
+    state kept under it is never resumed for other data.
+    """
+    files = spark.read.parquet(path).select("_metadata.file_modification_time", "_metadata.file_path", "_metadata.file_size")
+    return f"{path} {files.distinct().orderBy(*files.columns).first()}"
+
+
 def start_observation_stream(spark: SparkSession, readings: DataFrame, store: ObservationTable, checkpoint: str,
                              totals_path: str | None = None, available_now: bool = True):
     """Starts the merge; with ``totals_path`` also maintains hourly totals."""
@@ -85,10 +94,3 @@ def run_totals_until_caught_up(spark: SparkSession, readings_path: str, out_dir:
     q = start_observation_stream(spark, reading_stream(spark, readings_path), store, f"{out_dir}/checkpoint", totals)
     q.awaitTermination()
     return read_totals(spark, totals)
-
-
-def period_totals(obs: DataFrame) -> DataFrame:
-    """Batch form of the hourly totals, for checking the stream's result."""
-    m = period_mix(obs)
-    last = obs.groupBy("respondent", "period").agg(F.max("fetched_at").alias("last_fetched_at"))
-    return m.join(last, ["respondent", "period"]).select("respondent", "period", "total_generation", "fuels", "last_fetched_at")

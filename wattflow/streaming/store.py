@@ -18,8 +18,6 @@ Only the rows a batch changes are written, never the whole table.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,7 +51,8 @@ class ObservationTable:
     def write_batch(self, readings: DataFrame, batch: int) -> None:
         """Appends the winners among ``readings`` (typed, usable rows) as batch ``batch``."""
         winners = merge_winners(readings.select(*OBSERVATION_COLUMNS)).withColumn("day", F.to_date("period"))
-        winners.write.mode("overwrite").partitionBy("day").parquet(f"{self.changes}/batch={batch}")
+        # By day, so that a task writes few days and the number of files stays near that of tasks and days.
+        winners.repartitionByRange("day", "respondent").write.mode("overwrite").partitionBy("day").parquet(f"{self.changes}/batch={batch}")
 
     def merge(self, readings: DataFrame, batch: int | None = None) -> None:
         """Merges typed usable readings; rerunning with the same input changes nothing."""
@@ -67,10 +66,6 @@ class ObservationTable:
         log = self._batches()
         if log is None:
             return self.spark.createDataFrame([], OBSERVATION_SCHEMA)
-        batches = {m.group(1) for f in log.inputFiles() if (m := re.search(r"/batch=(\d+)/", f))}
-        if len(batches) == 1:
-            # A batch already holds one winner per key.
-            return log.select(*OBSERVATION_COLUMNS)
         return merge_winners(log.select(*OBSERVATION_COLUMNS)).select(*OBSERVATION_COLUMNS)
 
     def read_days(self, days: list) -> DataFrame:
