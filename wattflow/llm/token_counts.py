@@ -81,6 +81,12 @@ class TokenTotals:
         paths = [f"{self.folder}/{table}/{attempt}" for attempt in self._committed().values()]
         return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
 
+    def _counted(self, documents: DataFrame) -> DataFrame:
+        counted = annotate(documents.select("doc_id", "source", "lang", "text"), "text", "found",
+                           [("tokens", pa.int64()), ("characters", pa.int64())], self.counter)
+        return counted.select("doc_id", "source", "lang", F.lit(self.tokenizer).alias("tokenizer"),
+                              F.lit(1).cast("long").alias("documents"), "found.tokens", "found.characters")
+
     def apply(self, batch: str, changed: DataFrame | None = None, deleted: DataFrame | None = None) -> bool:
         """Commit a batch of new or revised documents and of deleted ids; false if it is committed already.
 
@@ -94,13 +100,10 @@ class TokenTotals:
         attempt = uuid.uuid4().hex
         ids = self.spark.createDataFrame([], "doc_id long") if deleted is None else deleted.select("doc_id")
         if changed is not None:
-            counted = annotate(changed.select("doc_id", "source", "lang", "text"), "text", "found",
-                               [("tokens", pa.int64()), ("characters", pa.int64())], self.counter)
-            new = counted.select("doc_id", "source", "lang", F.lit(self.tokenizer).alias("tokenizer"),
-                                 F.lit(1).cast("long").alias("documents"), "found.tokens", "found.characters")
-            one = new.where("doc_id is not null").groupBy("doc_id").agg(
-                F.max(F.struct(*[c for c in new.columns if c != "doc_id"])).alias("row")).select("doc_id", "row.*")
-            new = one.unionByName(new.where("doc_id is null"))
+            one = self._counted(changed.where("doc_id is not null"))
+            rest = [c for c in one.columns if c != "doc_id"]
+            one = one.groupBy("doc_id").agg(F.max(F.struct(*rest)).alias("row")).select("doc_id", "row.*")
+            new = one.unionByName(self._counted(changed.where("doc_id is null")))
             ids = ids.union(changed.select("doc_id"))
         before = self._rows("ledger", LEDGER).where(F.col("tokenizer") == self.tokenizer)
         gone = before.join(ids.distinct(), "doc_id", "left_semi").groupBy("doc_id", *KEYS).agg(
