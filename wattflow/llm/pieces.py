@@ -40,9 +40,13 @@ WORD = re.compile(r" *[^ ]+| +")
 
 @dataclass
 class Vocabulary:
-    """Pieces with their ids and scores; ``reach`` is the length of the longest piece."""
+    """Pieces with their ids and scores; ``reach`` is the length of the longest piece.
+
+    ``beginnings`` holds what longer pieces start with, so that a search ends where no piece goes on.
+    """
 
     pieces: dict[str, tuple[int, float]]
+    beginnings: set[str]
     byte_ids: list[int]
     byte_score: float
     texts: list[bytes]
@@ -69,26 +73,31 @@ class Vocabulary:
                     raise ValueError(f"piece {piece!r} goes on over the end of a word")
                 pieces[plain] = (i, -float(np.log(i + 1)))
                 texts.append(plain.encode())
-        return cls(pieces, byte_ids, -2 * float(np.log(len(texts))), texts, max(map(len, pieces)))
-
-    def _steps(self, text: str, i: int):
-        """(end, piece ids, score) of every piece that starts at ``i``."""
-        for end in range(i + 1, min(len(text), i + self.reach) + 1):
-            if found := self.pieces.get(text[i:end]):
-                yield end, [found[0]], found[1]
-            elif end == i + 1:
-                own = [self.byte_ids[b] for b in text[i].encode()]
-                yield end, own, self.byte_score * len(own)
+        beginnings = {p[:k] for p in pieces for k in range(1, len(p))}
+        return cls(pieces, beginnings, byte_ids, -2 * float(np.log(len(texts))), texts, max(map(len, pieces)))
 
     def walk(self, text: str, start: int, stop: int) -> tuple[list[float], list]:
         """Best score from ``start`` to each later place, by pieces that start before ``stop``; and the last steps."""
         best, last = [NEVER] * (len(text) + 1), [None] * (len(text) + 1)
         best[start] = 0.0
+        pieces, size = self.pieces, len(text)
         for i in range(start, stop):
-            if best[i] > NEVER:
-                for end, ids, score in self._steps(text, i):
-                    if best[i] + score > best[end]:
-                        best[end], last[end] = best[i] + score, (i, ids)
+            so_far = best[i]
+            if so_far == NEVER:
+                continue
+            for end in range(i + 1, size + 1):
+                part = text[i:end]
+                if found := pieces.get(part):
+                    score = so_far + found[1]
+                    if score > best[end]:
+                        best[end], last[end] = score, (i, [found[0]])
+                elif end == i + 1:
+                    own = [self.byte_ids[b] for b in part.encode()]
+                    score = so_far + self.byte_score * len(own)
+                    if score > best[end]:
+                        best[end], last[end] = score, (i, own)
+                elif part not in self.beginnings:
+                    break
         return best, last
 
     def path(self, text: str, start: int, stop: int, end: int) -> tuple[list[int], float]:
