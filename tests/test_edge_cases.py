@@ -201,7 +201,7 @@ def test_arima_recovers_coefficients(spark):
     for t in range(1, n):
         w[t] = phi * w[t - 1] + e[t] + theta * e[t - 1]
     y = 100 + np.cumsum(w)
-    fit = forecast.fit_arima_111(y)
+    fit = forecast.fit_arima(y)
     assert fit["status"] == "ok"
     assert abs(fit["phi"] - phi) < 0.08 and abs(fit["theta"] - theta) < 0.08
     assert abs(fit["sigma2"] - 1.0) < 0.1

@@ -133,8 +133,8 @@ def _nelder_mead(f, x0: np.ndarray, steps: int = MAX_STEPS, tol: float = 1e-10)
     return pts[int(np.argmin(vals))], settled
 
 
-def fit_arima_111(y: np.ndarray) -> dict:
-    """CSS fit of ARIMA(1,1,1) without constant to one ordered series.
+def fit_arima(y: np.ndarray, p: int = 1, q: int = 1) -> dict:
+    """CSS fit of ARIMA(p,1,q) without constant to one ordered series; ``p`` and ``q`` are 0 or 1.
 
     Where there is nothing to fit (fewer than two steps, or none that is not
     zero) both coefficients are 0, and the forecast is the last value.
@@ -146,18 +146,24 @@ def fit_arima_111(y: np.ndarray) -> dict:
     w = np.diff(y)
     phi = theta = 0.0
     scale = float(np.sqrt(np.mean(w ** 2))) if w.size else 0.0
-    if w.size < 2 or scale == 0:
-        status = "too_short" if w.size < 2 else "constant"
+    free = np.array([p, q], bool)
+    if w.size < 2 or scale == 0 or not free.any():
+        status = "too_short" if w.size < 2 else "constant" if scale == 0 else status
     else:
         ws = w / scale
 
+        def coefficients(z: np.ndarray) -> np.ndarray:
+            both = np.zeros(2)
+            both[free] = np.clip(np.tanh(z), -0.999999, 0.999999)
+            return both
+
         def css(z: np.ndarray) -> float:
-            e = _css_residuals(ws, float(np.tanh(z[0])), float(np.tanh(z[1])))
+            e = _css_residuals(ws, *coefficients(z))
             return float(e @ e)
 
-        grid = [np.arctanh([a, b]) for a in (-0.8, -0.3, 0.3, 0.8) for b in (-0.8, -0.3, 0.3, 0.8)]
-        z, settled = _nelder_mead(css, min([np.arctanh(np.array(_hannan_rissanen(ws))), *grid], key=css))
-        phi, theta = (float(np.clip(np.tanh(c), -0.999999, 0.999999)) for c in z)
+        starts = [_hannan_rissanen(ws), *((a, b) for a in (-0.8, -0.3, 0.3, 0.8) for b in (-0.8, -0.3, 0.3, 0.8))]
+        z, settled = _nelder_mead(css, min([np.arctanh(np.array(s)[free]) for s in starts], key=css))
+        phi, theta = map(float, coefficients(z))
         if not settled:
             status = "not_converged"
     e = _css_residuals(w, phi, theta)
@@ -189,7 +195,7 @@ def arima_fit(split: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("position")
         y = pdf["value"].to_numpy(dtype=float)
-        r = fit_arima_111(y)
+        r = fit_arima(y)
         row = {k: pdf[k].iloc[0] for k in keys}
         row.update(p=1, d=1, q=1, train_rows=int(y.size), last_position=int(pdf["position"].iloc[-1]), **r)
         return pd.DataFrame([row], columns=schema.fieldNames())
@@ -237,3 +243,74 @@ def forecast_rmse(forecasts: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> Da
         F.count(F.lit(1)).alias("test_rows"),
         F.sqrt(F.avg(F.pow(F.col("actual") - F.col("forecast"), 2))).alias("rmse"),
     )
+
+
+# ---------------------------------------------------------------- backtests
+
+def _backtest(y: np.ndarray, train: int, p: int, q: int) -> tuple[float, float, np.ndarray, np.ndarray]:
+    """Coefficients fitted on the first ``train`` values, and the one-step and multi-step errors over the others."""
+    if not train:
+        return 0.0, 0.0, np.full(y.size, np.nan), np.full(y.size, np.nan)
+    model = fit_arima(y[:train], p, q)
+    phi, theta = model["phi"], model["theta"]
+    one_step = _css_residuals(np.diff(y), phi, theta)[train - 1:]
+    first = phi * model["last_diff"] + theta * model["last_resid"]
+    ahead = model["last_value"] + first * (1 - phi ** np.arange(1, y.size - train + 1)) / (1 - phi)
+    return phi, theta, one_step, y[train:] - ahead
+
+
+def rolling_backtest(split: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
+    """Every test row with its forecast one step ahead, by ARIMA(1,1,1) fitted on the training rows only.
+
+    ``multi_step_error`` is the error of the forecast made at the end of
+    training.  Forecasts and errors are null in a series without training rows.
+    """
+    keys = list(keys)
+    kinds = {k: split.schema[k].dataType.simpleString() for k in keys}
+    schema = ", ".join([*(f"`{k}` {t}" for k, t in kinds.items()), "period timestamp_ntz, value double, train_rows long, "
+                        "phi double, theta double, one_step_error double, multi_step_error double"])
+
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("position")
+        train = int((rows["split"] == "train").sum())
+        phi, theta, one, multi = _backtest(rows["value"].to_numpy(float), train, 1, 1)
+        return rows.iloc[train:][[*keys, "period", "value"]].assign(
+            train_rows=train, phi=phi, theta=theta, one_step_error=one, multi_step_error=multi)
+
+    found = split.groupBy(*keys).applyInPandas(run, schema)
+    error = F.nanvl("one_step_error", F.lit(None).cast("double"))
+    return found.select(*keys, "period", "value", "train_rows", "phi", "theta", (F.col("value") - error).alias("one_step_forecast"),
+                        error.alias("one_step_error"),
+                        F.nanvl("multi_step_error", F.lit(None).cast("double")).alias("multi_step_error"))
+
+
+def backtest_scores(backtest: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
+    """Root mean squared errors per series of the rows of ``rolling_backtest``."""
+    return backtest.groupBy(*keys).agg(
+        F.first("train_rows").alias("train_rows"), F.count(F.lit(1)).alias("test_rows"),
+        F.first("phi").alias("phi"), F.first("theta").alias("theta"),
+        F.sqrt(F.avg(F.pow("one_step_error", F.lit(2)))).alias("rmse_one_step"),
+        F.sqrt(F.avg(F.pow("multi_step_error", F.lit(2)))).alias("rmse_multi_step"))
+
+
+ORDERS = ((0, 0), (1, 0), (0, 1), (1, 1))
+
+
+def order_search(split: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
+    """ARIMA(p,1,q) of every order in ``ORDERS`` per series, with its test error; ``chosen`` marks the best, simpler ones first."""
+    keys = list(keys)
+    kinds = {k: split.schema[k].dataType.simpleString() for k in keys}
+    schema = ", ".join([*(f"`{k}` {t}" for k, t in kinds.items()), "p int, q int, phi double, theta double, rmse double"])
+
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("position")
+        y, train = rows["value"].to_numpy(float), int((rows["split"] == "train").sum())
+        out = []
+        for p, q in ORDERS:
+            phi, theta, _, errors = _backtest(y, train, p, q)
+            out.append([*rows[keys].iloc[0], p, q, phi, theta, float(np.sqrt(np.mean(errors ** 2))) if errors.size else np.nan])
+        return pd.DataFrame(out, columns=[*keys, "p", "q", "phi", "theta", "rmse"])
+
+    found = split.groupBy(*keys).applyInPandas(run, schema).withColumn("rmse", F.nanvl("rmse", F.lit(None).cast("double")))
+    best = Window.partitionBy(*keys).orderBy(F.col("rmse").asc_nulls_last(), F.col("p") + F.col("q"), "p")
+    return found.withColumn("chosen", F.row_number().over(best) == 1)

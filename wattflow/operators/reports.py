@@ -61,3 +61,14 @@ def peak_periods(mix: DataFrame, n: int = 10) -> DataFrame:
     w = Window.partitionBy("respondent").orderBy(F.col("total_generation").desc(), F.col("period").asc())
     r = mix.select("*", F.row_number().over(w).cast("int").alias("rank")).where(F.col("rank") <= n)
     return r.select("respondent", "rank", "period", "total_generation", "dominant_fuel")
+
+
+def dashboard_points(stacked: DataFrame, profile: DataFrame) -> DataFrame:
+    """Every point of the dashboard's two charts: ``mix`` (bands per hour) and ``profile`` (means by hour of day)."""
+    bands = stacked.select(F.lit("mix").alias("chart"), "respondent", "series", "period", F.lit(None).cast("int").alias("hour"),
+                           "value", "band_low", "band_high")
+    none = F.lit(None).cast("double")
+    means = profile.select(F.lit("profile").alias("chart"), "respondent", "series", F.lit(None).cast("timestamp_ntz").alias("period"),
+                           F.col("hour").cast("int").alias("hour"), F.col("avg_value").alias("value"),
+                           none.alias("band_low"), none.alias("band_high"))
+    return bands.unionByName(means)

@@ -133,6 +133,14 @@ def dashboard_profile(spark: SparkSession, base: str, start_date=None, end_date=
     return reports.hourly_profile(c, start_date, end_date).select("respondent", "hour", "series", "avg_value")
 
 
+def dashboard_refresh(spark: SparkSession, base: str, start_date="2024-12-10", end_date="2024-12-20") -> DataFrame:
+    """Publishes the points of both dashboard charts for an inclusive date range; None leaves an end open."""
+    bands = mix.stacked_mix(reports.date_range_filter(_values(spark, base), start_date, end_date))
+    out = job_dir(spark, "dashboard") + "/points"
+    reports.dashboard_points(bands, dashboard_profile(spark, base, start_date, end_date)).write.parquet(out)
+    return spark.read.parquet(out)
+
+
 def clean_job(spark: SparkSession, base: str) -> DataFrame:
     out = job_dir(spark, "clean", base)
     paths = clean_plan.run_clean_job(spark, _raw(spark, base), out)
@@ -357,6 +365,18 @@ def forecast_job(spark: SparkSession, base: str) -> DataFrame:
     return forecast_report(_values(spark, base))
 
 
+def forecast_backtest_rolling(spark: SparkSession, base: str) -> DataFrame:
+    """Scores one-step and multi-step forecasts per series; every test row's forecast is written beside them."""
+    out = job_dir(spark, "rolling_backtest") + "/forecasts"
+    forecast.rolling_backtest(train_test_split(spark, base)).write.parquet(out)
+    return forecast.backtest_scores(spark.read.parquet(out))
+
+
+def order_search(spark: SparkSession, base: str) -> DataFrame:
+    """The ARIMA order with the smallest test error for each series, beside those it beat."""
+    return forecast.order_search(train_test_split(spark, base))
+
+
 # ------------------------------------------------------------ stored pages
 
 def _pages(spark: SparkSession, base: str) -> DataFrame:
@@ -386,6 +406,22 @@ def incomplete_runs(spark: SparkSession, base: str) -> DataFrame:
     return page_source.incomplete_runs(_runs(spark, base), _pages(spark, base))
 
 
+def recorded_records(spark: SparkSession, base: str) -> DataFrame:
+    """Every respondent's records as the paged API served them, read to the last page."""
+    exchanges = tables.read_table(spark, base, "api_transcript")
+    return page_source.recorded_records(exchanges, page_source.recorded_pages(exchanges))
+
+
+def landing_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Records lost, added, altered or repeated on landing; respondents without a complete reading are listed apart."""
+    exchanges = tables.read_table(spark, base, "api_transcript")
+    pages = reliable_checkpoint(page_source.recorded_pages(exchanges))
+    left_out = job_dir(spark, "landing_audit") + "/left_out"
+    page_source.incomplete_readings(exchanges, pages).write.parquet(left_out)
+    served = page_source.recorded_records(exchanges, pages).join(spark.read.parquet(left_out), "respondent", "left_anti")
+    return page_source.landing_differences(served, _raw(spark, base))
+
+
 def etl_run(spark: SparkSession, base: str) -> DataFrame:
     paths = etl_plan.run_etl(spark, _pages(spark, base), _runs(spark, base), job_dir(spark, "etl", base))
     return spark.read.parquet(paths["model_ready"])
