@@ -101,8 +101,8 @@ def test_percentile_rank_ties(spark):
     approx(values_of(stats.percentile_rank(df), "value_percentile"), [0.25, 0.625, 0.625, None, 1.0])
 
 
-def test_percentile_rank_many_buckets(spark, monkeypatch):
-    monkeypatch.setattr(stats, "VALUES_PER_BUCKET", 7)
+def test_percentile_rank_with_rare_and_frequent_values(spark, monkeypatch):
+    monkeypatch.setattr(stats, "FREQUENT", 100)  # 0 and the values that come four times are frequent
     vals = [float((i * 37) % 101) for i in range(300)] + [None, 0.0, -0.0]
     df = series(spark, vals)
     got = values_of(stats.percentile_rank(df), "value_percentile")

@@ -1,12 +1,16 @@
 """The feature, sequence and cleaning jobs: shapes, counts and stored side files."""
 
+import datetime as dt
 import math
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from wattflow import tables
+from wattflow.operators import reports
 from wattflow.plans import clean, features, queries, sequences
+from wattflow.streaming import store
 
 
 def test_feature_job_columns_and_scaling(spark, sf001):
@@ -22,6 +26,66 @@ def test_feature_job_columns_and_scaling(spark, sf001):
     assert out.count() == queries.trim_leading_nulls(spark, sf001).count()
 
 
+def hours(spark, values, respondent="R", series="Gas"):
+    start = dt.datetime(2024, 1, 5, 22)  # a Friday evening
+    rows = [(respondent, series, start + dt.timedelta(hours=k), v) for k, v in enumerate(values)]
+    return spark.createDataFrame(rows, "respondent string, series string, period timestamp_ntz, value double")
+
+
+def test_feature_values_of_a_small_series(spark):
+    gas = hours(spark, [None, 10.0, 20.0, None, 40.0])
+    wind = hours(spark, [30.0, 30.0, 20.0, 20.0, 0.0], series="Wind")
+    built, scaler = features.build_features(gas.union(wind), ["Gas", "Wind"], method=None)
+    assert scaler is None
+    rows = built.where("series = 'Gas'").orderBy("period").collect()
+    assert [r.value for r in rows] == [10.0, 20.0, 30.0, 40.0]  # leading null dropped, the gap filled
+    assert [r.value_lag_1 for r in rows] == [None, 10.0, 20.0, 20.0]
+    assert [r.total_generation for r in rows] == [40.0, 40.0, 20.0, 40.0]
+    assert [r.dominant_fuel for r in rows] == ["Wind", "Gas", "Wind", "Gas"]
+    assert [r.is_weekend for r in rows] == [0, 1, 1, 1]
+    # All values: 0, 10, 20, 20, 20, 30, 30, 40; the gap's rank is filled halfway between its neighbours'.
+    assert [r.value_percentile for r in rows] == [2 / 8, 4 / 8, 6 / 8, 1.0]
+    assert [(r.fuel_Gas, r.fuel_Wind) for r in rows] == [(True, False)] * 4 and not any(r.is_outlier for r in rows)
+
+
+def test_feature_job_scales_what_is_asked(spark, tmp_path):
+    obs = hours(spark, [10.0, 20.0, 30.0])
+    paths = features.run_feature_job(spark, obs, ["Gas"], str(tmp_path), method="minmax", columns=["value"])
+    table, scaler = features.load_features(spark, paths)
+    rows = table.orderBy("period").collect()
+    assert [r.value for r in rows] == [0.0, 0.5, 1.0] and [r.total_generation for r in rows] == [10.0, 20.0, 30.0]
+    assert {(r.column_name, r.method, r.center, r.scale, r.n) for r in scaler.collect()} == {
+        ("value", "minmax", 10.0, 20.0, 3), ("value", "standard", 20.0, math.sqrt(200 / 3), 3)}
+
+
+def test_feature_job_names_missing_columns(spark):
+    with pytest.raises(ValueError, match="series"):
+        features.build_features(hours(spark, [1.0]).drop("series"), ["Gas"])
+
+
+def test_newest_rows_of_long_and_short_histories(spark):
+    obs = hours(spark, [float(k) for k in range(100)]).union(hours(spark, [1.0, 2.0], "S"))
+    found = reports.newest_per_group(obs, 30).orderBy("respondent", "rank").collect()
+    assert [(r.respondent, r.value, r["rank"]) for r in found] == [
+        *[("R", 99.0 - k, k + 1) for k in range(30)], ("S", 2.0, 1), ("S", 1.0, 2)]
+
+
+def test_snapshot_starts_a_store_with_the_current_table(spark, tmp_path):
+    def reading(value, run):
+        return hours(spark, [value]).selectExpr("*", "'NG' as fueltype", f"{run}L as run_id",
+                                                "timestamp_ntz'2024-02-01 00:00:00' as fetched_at")
+
+    log = store.ObservationTable(spark, str(tmp_path / "log"))
+    log.merge(reading(1.0, 1))
+    log.merge(reading(2.0, 2))
+    fresh = log.snapshot(str(tmp_path / "fresh"))
+    log.merge(reading(3.0, 3))
+    assert [r.value for r in fresh.read().collect()] == [2.0]
+    assert [r.value for r in log.read().collect()] == [3.0]
+    fresh.merge(reading(4.0, 4))
+    assert [r.value for r in fresh.read().collect()] == [4.0]
+
+
 def test_sequence_job_counts_follow_the_formula(spark, sf001):
     out_dir = tempfile.mkdtemp(prefix="wattflow-seq-")
     obs = queries._values(spark, sf001)

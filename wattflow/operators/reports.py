@@ -48,12 +48,19 @@ def first_rows(df: DataFrame, order: Sequence, n: int = 5) -> DataFrame:
 def newest_per_group(df: DataFrame, n: int, by: Sequence[str] = ("respondent",)) -> DataFrame:
     """Per group, the ``n`` newest rows by period (series breaks ties), ranked.
 
-    Over current observations a respondent holds at most one row per fuel
-    and hour, so its window partition is bounded by the covered span, not by
-    how often its raw rows were refetched.
+    Rows per day tell from which day on a group's newest ``n`` rows lie, so only
+    ``n`` rows and the rest of one day are ranked in a group, however long its
+    history is.
     """
+    day, newest_first = F.to_date("period"), Window.partitionBy(*by).orderBy(F.col("_day").desc_nulls_last())
+    days = df.groupBy(*by, day.alias("_day")).agg(F.count(F.lit(1)).alias("_rows"))
+    newer = F.sum("_rows").over(newest_first) - F.col("_rows")
+    wanted = days.select(*by, "_day", newer.alias("_newer")).where(F.col("_newer") < n)
+    since = wanted.groupBy(*[F.col(c).alias(f"_of_{c}") for c in by]).agg(F.min("_day").alias("_since"))
+    same = [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in by]
+    recent = df.join(since, [*same, day >= F.col("_since")]).select(*df.columns)
     w = Window.partitionBy(*by).orderBy(F.col("period").desc(), F.col("series").asc())
-    return df.select("*", F.row_number().over(w).cast("int").alias("rank")).where(F.col("rank") <= n)
+    return recent.select("*", F.row_number().over(w).cast("int").alias("rank")).where(F.col("rank") <= n)
 
 
 def peak_periods(mix: DataFrame, n: int = 10) -> DataFrame:

@@ -48,8 +48,7 @@ def observation_upsert(spark: SparkSession, base: str) -> DataFrame:
     """Merges all landed readings into the current observation table and reads it back."""
     from wattflow.streaming.store import ObservationTable
 
-    table = ObservationTable(spark, job_dir(spark, "observations", base))
-    # The whole raw zone is one merge batch, so a rerun rewrites that batch.
+    table = ObservationTable(spark, job_dir(spark, "observations"))
     table.merge(observations.usable_readings(_raw(spark, base)), batch=0)
     return table.read()
 
@@ -68,7 +67,7 @@ def late_arrivals(spark: SparkSession, base: str) -> DataFrame:
 
 def merge_audit(spark: SparkSession, base: str) -> DataFrame:
     """Counts of keys each landed run inserted, updated or left unchanged, recorded as a table."""
-    out = job_dir(spark, "merge_audit", base) + "/audit"
+    out = job_dir(spark, "merge_audit") + "/audit"
     quality.merge_audit(_raw(spark, base)).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
@@ -87,8 +86,9 @@ def mix_features(spark: SparkSession, base: str) -> DataFrame:
     return mix.mix_features(_values(spark, base))
 
 
-def stacked_mix(spark: SparkSession, base: str) -> DataFrame:
-    return mix.stacked_mix(_values(spark, base))
+def stacked_mix(spark: SparkSession, base: str, start_date=None, end_date=None) -> DataFrame:
+    """Bands of the hourly mix chart over an inclusive date range; None leaves an end open."""
+    return mix.stacked_mix(reports.date_range_filter(_values(spark, base), start_date, end_date))
 
 
 def daily_mix(spark: SparkSession, base: str) -> DataFrame:
@@ -116,7 +116,7 @@ def period_bounds(spark: SparkSession, base: str) -> DataFrame:
 
 
 def latest_rows(spark: SparkSession, base: str) -> DataFrame:
-    return reports.newest_per_group(_values(spark, base), n=10 * 5000).select(*OBS, "rank")
+    return reports.newest_per_group(reliable_checkpoint(_values(spark, base)), n=10 * 5000).select(*OBS, "rank")
 
 
 def earliest_rows(spark: SparkSession, base: str) -> DataFrame:
@@ -135,14 +135,14 @@ def dashboard_profile(spark: SparkSession, base: str, start_date=None, end_date=
 
 def dashboard_refresh(spark: SparkSession, base: str, start_date="2024-12-10", end_date="2024-12-20") -> DataFrame:
     """Publishes the points of both dashboard charts for an inclusive date range; None leaves an end open."""
-    bands = mix.stacked_mix(reports.date_range_filter(_values(spark, base), start_date, end_date))
+    bands = stacked_mix(spark, base, start_date, end_date)
     out = job_dir(spark, "dashboard") + "/points"
     reports.dashboard_points(bands, dashboard_profile(spark, base, start_date, end_date)).write.parquet(out)
     return spark.read.parquet(out)
 
 
 def clean_job(spark: SparkSession, base: str) -> DataFrame:
-    out = job_dir(spark, "clean", base)
+    out = job_dir(spark, "clean")
     paths = clean_plan.run_clean_job(spark, _raw(spark, base), out)
     return clean_plan.read_cleaned(spark, paths["table"])
 
@@ -156,8 +156,7 @@ def describe_cleaned(spark: SparkSession, base: str) -> DataFrame:
 def table_manifest(spark: SparkSession, base: str) -> DataFrame:
     c = _cleaned(spark, base)
     m = stats.table_manifest(c)
-    # Beside the cleaned table that the cleaning job writes for the same input.
-    out = job_dir(spark, "clean", base)
+    out = job_dir(spark, "clean")
     m.coalesce(1).write.mode("overwrite").json(f"{out}/manifest")
     return spark.read.schema("column_name string, position int, data_type string, null_count bigint, rows bigint").json(
         f"{out}/manifest"
@@ -172,7 +171,7 @@ def reading_quarantine(spark: SparkSession, base: str) -> DataFrame:
     q = quality.reading_quarantine(
         _raw(spark, base), tables.read_table(spark, base, "respondents"), tables.read_table(spark, base, "fuel_types")
     )
-    out = job_dir(spark, "quarantine", base) + "/rejected"
+    out = job_dir(spark, "quarantine") + "/rejected"
     q.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
@@ -283,8 +282,7 @@ def scale_minmax(spark: SparkSession, base: str) -> DataFrame:
 
 def scaler_fit(spark: SparkSession, base: str) -> DataFrame:
     fitted = scale.fit_scaler(_values(spark, base), ["value"])
-    # Beside the feature table that the feature job writes for the same input.
-    out = job_dir(spark, "features", base) + "/value_scaler"
+    out = job_dir(spark, "features") + "/value_scaler"
     scale.save_scaler(fitted, out)
     return scale.load_scaler(spark, out)
 
@@ -296,7 +294,7 @@ def training_sequences(spark: SparkSession, base: str) -> DataFrame:
     feats = ["hour", "day_of_week", "day_of_month", "month", "quarter", "year", "hour_sin", "hour_cos",
              "day_sin", "day_cos", "month_sin", "month_cos", "is_weekend", "is_business_hour", "is_peak_hour"]
     samples = cut_sequences(cal, feats, "value", 24, 1)
-    out = job_dir(spark, "training_sequences", base) + "/samples"
+    out = job_dir(spark, "training_sequences") + "/samples"
     samples.write.mode("overwrite").option("parquet.block.size", sequence_plan.SAMPLE_ROW_GROUP_BYTES).parquet(out)
     return spark.read.parquet(out)
 
@@ -307,7 +305,7 @@ def _fuel_names(spark: SparkSession, base: str) -> list[str]:
 
 
 def feature_job(spark: SparkSession, base: str) -> DataFrame:
-    out = job_dir(spark, "features", base)
+    out = job_dir(spark, "features")
     paths = feature_plan.run_feature_job(spark, _values(spark, base), _fuel_names(spark, base), out)
     return spark.read.parquet(paths["table"])
 
@@ -319,7 +317,7 @@ def sequence_job(spark: SparkSession, base: str) -> DataFrame:
     wrote), which avoids decoding the large nested sample arrays back from
     Parquet just to hand them on.
     """
-    out = job_dir(spark, "sequences", base)
+    out = job_dir(spark, "sequences")
     paths = feature_plan.run_feature_job(spark, _values(spark, base), _fuel_names(spark, base), out)
     sequence_plan.run_sequence_job(spark, paths["table"], out)
     return sequence_plan.cut_feature_sequences(spark.read.parquet(paths["table"]))
@@ -393,7 +391,7 @@ def page_decode(spark: SparkSession, base: str) -> DataFrame:
 
 def page_ingest(spark: SparkSession, base: str) -> DataFrame:
     pages = _pages(spark, base)
-    out = job_dir(spark, "page_ingest", base)
+    out = job_dir(spark, "page_ingest")
     page_source.unparsable_pages(pages).write.mode("overwrite").parquet(f"{out}/quarantine")
     return page_source.page_ingest(pages, _runs(spark, base))
 
@@ -423,7 +421,7 @@ def landing_audit(spark: SparkSession, base: str) -> DataFrame:
 
 
 def etl_run(spark: SparkSession, base: str) -> DataFrame:
-    paths = etl_plan.run_etl(spark, _pages(spark, base), _runs(spark, base), job_dir(spark, "etl", base))
+    paths = etl_plan.run_etl(spark, _pages(spark, base), _runs(spark, base), job_dir(spark, "etl"))
     return spark.read.parquet(paths["model_ready"])
 
 

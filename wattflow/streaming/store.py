@@ -11,7 +11,7 @@ order, gives the same table.  The store exploits that:
   adding rows;
 * the table is the per-key maximum over all batch folders, which Spark
   computes with a map-side combined aggregation;
-* ``compact`` folds the log into a single snapshot batch when it grows long.
+* ``snapshot`` starts a new store from the current table when the log grows long.
 
 Only the rows a batch changes are written, never the whole table.
 """
@@ -76,12 +76,12 @@ class ObservationTable:
         hit = log.where(F.col("day").isin(days))
         return merge_winners(hit.select(*OBSERVATION_COLUMNS)).select(*OBSERVATION_COLUMNS)
 
-    def compact(self) -> None:
-        """Folds the whole log into one snapshot batch after the newest one."""
-        log = self._batches()
-        if log is None:
-            return
-        top = log.agg(F.max("batch")).first()[0]
-        snapshot = f"{self.changes}/batch={top + 1}"
-        merged = merge_winners(log.select(*OBSERVATION_COLUMNS)).withColumn("day", F.to_date("period"))
-        merged.write.mode("overwrite").partitionBy("day").parquet(snapshot)
+    def snapshot(self, path: str) -> ObservationTable:
+        """A new store at ``path`` whose only batch is the current table.
+
+        This store stays as it is, so streams that write to it and readers of
+        earlier results go on undisturbed.
+        """
+        fresh = ObservationTable(self.spark, path)
+        fresh.write_batch(self.read(), 0)
+        return fresh
