@@ -122,8 +122,9 @@ class Vocabulary:
     def encode(self, text: str) -> list[int]:
         """The ids of the best pieces; none for an empty text."""
         out: list[int] = []
+        known = self.known
         for word in WORD.findall(" " + text) if text else ():
-            out += self.word(word)[0]
+            out += (known.get(word) or self.word(word))[0]
         return out
 
     def decode(self, ids) -> bytes:
