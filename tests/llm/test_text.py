@@ -4,6 +4,7 @@ import os
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -80,17 +81,39 @@ def test_classifiers_without_labels(spark):
 def test_toxicity_of_held_out_texts_and_exact_neighbours(spark):
     insults = ["zork", "blarg", "fneep", "quag"]
     docs, labels, good = _corpus(spark, lambda rng, text: " ".join([text, *rng.choices(insults, k=3)]))
-    index = toxicity.build_index(docs, labels, learn=F.col("doc_id") < 200, min_chi_square=20)
+    index = toxicity.build_index(docs, labels, learn=F.col("doc_id") < 200)
     rows = [r for r in toxicity.score_toxicity(docs, index, "t").collect() if r.doc_id in good and r.doc_id >= 200]
     assert all((r.t.score >= 0.3) == (not good[r.doc_id]) for r in rows)
-    assert all(set(r.t.evidence) <= set(range(0, 200, 4)) for r in rows)
-    for vector in index.vectors:
-        found, cosines = index.nearest(vector, 5)
-        every = index.vectors @ vector
+    assert all(set(r.t.evidence) <= {i for i in range(200) if good[i] == good[r.doc_id]} for r in rows if not good[r.doc_id])
+    assert all(r.t.evidence and set(r.t.evidence) <= set(range(200)) for r in rows)
+    vectors = np.zeros((len(index.total), len(index.weight)))
+    vectors[index.rows, np.repeat(np.arange(len(index.weight)), np.diff(index.starts))] = index.values
+    for row in docs.where("doc_id >= 200 and doc_id < 300").collect():
+        counts = Counter(index.words.terms[w] for w in contamination.words_of(row.text.encode()) if w in index.words.terms)
+        vector = np.zeros(len(index.weight))
+        for term, n in counts.items():
+            vector[term] = (1 + np.log(n)) * index.weight[term]
+        every = vectors @ (vector / np.linalg.norm(vector))
+        cosines = index.cosines([np.array(list(counts.items()))])[0]
+        assert cosines[:len(every)] == pytest.approx(every, abs=1e-5)
         order = (-every).argsort(kind="stable")
         need = index.total[order].cumsum().searchsorted(5)
         least = every[order[min(need, len(order) - 1)]]
-        assert set(found) == {i for i in range(len(every)) if every[i] > 0 and every[i] >= least - 1e-6}
+        found = set(index.nearest(cosines, 5))
+        assert {i for i in range(len(every)) if every[i] > least + 3e-5} <= found
+        assert found <= {i for i in range(len(every)) if every[i] > 0 and every[i] >= least - 3e-5}
+
+
+def test_toxicity_knows_rare_insults_beside_many_copies_of_a_long_text(spark):
+    copied = " ".join(f"plain{i}" for i in range(600))
+    rows = [(i, copied, 0) for i in range(400)]
+    rows += [(400 + i, f"some words about day {i}", 0) for i in range(300)]
+    rows += [(700 + i, f"some words about day {i} you zork", 1) for i in range(12)]
+    docs = spark.createDataFrame([*[(i, t) for i, t, _ in rows], (2000, "other words you zork"), (2001, "other words about day")],
+                                 "doc_id long, text string")
+    index = toxicity.build_index(docs, spark.createDataFrame([(i, x) for i, _, x in rows], "doc_id long, toxic int"))
+    found = {r.doc_id: r.t.score for r in toxicity.score_toxicity(docs, index, "t").where("doc_id >= 2000").collect()}
+    assert len(index.words.terms) > 900 and found[2000] > 0.3 > found[2001]
 
 
 PAGE = """<html><head><title>T</title><script>var a = "</p>";</script></head><body><div class="top menu"><a>Home</a> <a>News</a></div>

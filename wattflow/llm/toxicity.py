@@ -1,21 +1,24 @@
 """Toxicity scores by a vote of the nearest labelled examples.
 
-Texts are compared by the cosine of their TF-IDF vectors over the words that
-tell the two classes apart.  The labelled examples lie in an inverted index
-whose rows are cut into blocks.  For each word the index keeps the largest
-weight in every block, so one product bounds the cosine of all examples of a
-block.  Blocks are searched in the order of their bounds, and the search ends
-when no other block can hold a nearer example.  The neighbours found are the
-exact nearest ones.
+Texts are compared by the cosine of their TF-IDF vectors over all words of the
+examples; a word counts the more, the more it tells the two classes apart.  The
+examples lie in an inverted index.  The words that most examples share have a
+dense row each, so that one matrix product handles them for many texts at a
+time; every other word has a list of its examples.  The largest cosine in each
+block of examples then bounds the block, and only blocks that can hold one of
+the nearest examples are looked into.  The neighbours found are the exact
+nearest ones.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,157 +27,230 @@ from wattflow.llm.contamination import words_of
 
 #: Bound of the labelled rows that the index holds, drawn by hash.
 MAX_EXAMPLES = 50_000
-#: Words with the strongest association with either class, and the least chi-square value of each.
-MAX_TERMS = 512
-MIN_CHI_SQUARE = 30.0
+#: Words with a dense row in the index.
+COMMON = 384
 BLOCK = 64
+#: Texts compared with the examples at a time.
+TEXTS = 64
 NEIGHBOURS = 25
-#: Weight of the corpus-wide rate in each vote.
+#: Weight of the corpus-wide rate in each vote; the nearest example has 1.
 SMOOTHING = 1.0
+#: Cosines that differ by less are equal.
+EQUAL = 1e-5
+
+
+@dataclass
+class Words:
+    """Numbered words; as one string until a task looks them up."""
+
+    joined: bytes
+    size: int
+
+    @cached_property
+    def terms(self) -> dict[bytes, int]:
+        return {w: i for i, w in enumerate(self.joined.split())}
 
 
 @dataclass
 class ExampleIndex:
-    """Distinct example vectors in blocks of ``BLOCK`` rows, with what each stands for."""
+    """Distinct example vectors of unit length by word, with what each stands for."""
 
-    terms: dict[bytes, int]
-    idf: np.ndarray
-    vectors: np.ndarray  # distinct examples x terms, unit length
-    largest: np.ndarray  # blocks x terms: the largest weight of each word in the block
+    words: Words  # all words of the examples
+    weight: np.ndarray  # of each word
+    starts: np.ndarray  # where the examples of each word start in the next two, and their end
+    rows: np.ndarray
+    values: np.ndarray
     total: np.ndarray  # labelled rows behind each distinct vector
     toxic: np.ndarray  # of these, the toxic ones
     ids: np.ndarray  # smallest doc_id behind each distinct vector
     rate: float  # share of toxic rows among all examples
-    blank_rate: float  # the same among examples without any term
-
-    def nearest(self, vector: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Rows and cosines of the nearest vectors that stand for at least ``k`` examples; ties at the end all count."""
-        used = np.flatnonzero(vector)
-        bounds = self.largest[:, used] @ vector[used]
-        rows, cosines, floor = np.empty(0, int), np.empty(0), 0.0
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or bounds[block] < floor - 1e-9:
-                break
-            own = slice(block * BLOCK, (block + 1) * BLOCK)
-            near = self.vectors[own][:, used] @ vector[used]
-            rows = np.concatenate([rows, np.flatnonzero(near > 0) + own.start])
-            cosines = np.concatenate([cosines, near[near > 0]])
-            order = np.argsort(-cosines, kind="stable")
-            rows, cosines = rows[order], cosines[order]
-            enough = np.searchsorted(np.cumsum(self.total[rows]), k)
-            if enough < len(rows):
-                floor = cosines[enough]
-                inside = cosines >= floor - 1e-9
-                rows, cosines = rows[inside], cosines[inside]
-        return rows, cosines
-
-    def vote(self, counts: tuple[tuple[int, int], ...], k: int) -> tuple[float, list[int]]:
-        """Toxic share of the nearest examples, weighted by squared cosine, and the ids of the nearest three."""
-        if not counts:
-            return self.blank_rate, []
-        vector = np.zeros(len(self.idf))
-        for term, n in counts:
-            vector[term] = (1 + np.log(n)) * self.idf[term]
-        rows, cosines = self.nearest(vector / np.linalg.norm(vector), k)
-        weight = cosines ** 2
-        score = ((weight * self.toxic[rows]).sum() + SMOOTHING * self.rate) / (
-            (weight * self.total[rows]).sum() + SMOOTHING)
-        return float(score), [int(i) for i in self.ids[rows[:3]]]
-
-
-def _telling_words(examples: DataFrame, max_terms: int, min_chi_square: float) -> list:
-    """The words whose presence is most associated with the label, with their document counts."""
+    blank_rate: float  # the same among examples without any word
+
+    @cached_property
+    def common(self) -> tuple[np.ndarray, np.ndarray]:
+        """The dense row of each word, or -1; and these rows, padded to whole blocks."""
+        most = np.argsort(-np.diff(self.starts), kind="stable")[:COMMON]
+        place = np.full(len(self.weight), -1)
+        place[most] = np.arange(len(most))
+        dense = np.zeros((len(most), -(-len(self.total) // BLOCK) * BLOCK), np.float32)
+        for i, term in enumerate(most):
+            own = slice(self.starts[term], self.starts[term + 1])
+            dense[i, self.rows[own]] = self.values[own]
+        return place, dense
+
+    def cosines(self, texts: list[np.ndarray]) -> np.ndarray:
+        """Cosines of texts, given as rows of (term, count), with all examples."""
+        place, dense = self.common
+        shared, rare = np.zeros((len(texts), len(dense)), np.float32), []
+        for i, counts in enumerate(texts):
+            term = counts[:, 0]
+            value = (1 + np.log(counts[:, 1])) * self.weight[term]
+            value /= np.linalg.norm(value)
+            at = place[term]
+            shared[i, at[at >= 0]] = value[at >= 0]
+            rare.append((term[at < 0], value[at < 0]))
+        found = shared @ dense
+        for own, (term, value) in zip(found, rare):
+            start = self.starts[term]
+            n = self.starts[term + 1] - start
+            posting = np.arange(n.sum()) + np.repeat(start - np.cumsum(n) + n, n)
+            own += np.bincount(self.rows[posting], self.values[posting] * np.repeat(value, n), len(own))
+        return found
+
+    def nearest(self, cosines: np.ndarray, k: int) -> np.ndarray:
+        """The nearest vectors that stand for at least ``k`` examples, nearest first; ties at the end all count."""
+        blocks = cosines.reshape(-1, BLOCK)
+        largest = blocks.max(1)
+        floor = np.partition(largest, -k)[-k] - EQUAL if len(largest) > k else 0.0
+        open_ = np.flatnonzero(largest >= floor)
+        block, inside = np.nonzero((blocks[open_] >= floor) & (blocks[open_] > 0))
+        rows = open_[block] * BLOCK + inside
+        rows = rows[np.lexsort((self.ids[rows], -np.round(cosines[rows], 5)))]
+        enough = np.searchsorted(np.cumsum(self.total[rows]), k)
+        return rows[cosines[rows] >= cosines[rows[enough]] - EQUAL] if enough < len(rows) else rows
+
+    def votes(self, texts: list[np.ndarray], k: int) -> list[tuple[float, list[int]]]:
+        """Toxic share of each text's nearest examples, and the ids of the nearest three.
+
+        Examples are weighted by their squared cosine as a share of the largest
+        one, so words that no example has do not matter.
+        """
+        out = []
+        for cosines in self.cosines(texts):
+            rows = self.nearest(cosines, k)
+            weight = (cosines[rows].astype(float) / cosines[rows].max()) ** 2
+            score = ((weight * self.toxic[rows]).sum() + SMOOTHING * self.rate) / (
+                (weight * self.total[rows]).sum() + SMOOTHING)
+            out.append((float(score), [int(i) for i in self.ids[rows[:3]]]))
+        return out
+
+
+def _example_words(examples: DataFrame) -> Words:
+    """All words of the examples, in order."""
+
+    def cut(batches):
+        for batch in batches:
+            found = set().union(*(words_of(t) for t in text_bytes(batch.column("text"))))
+            yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.binary())], ["word"])
+
+    words = examples.select("text").mapInArrow(cut, "word binary").distinct().toArrow().column(0).combine_chunks()
+    words = words.take(pc.sort_indices(words))
+    joined = pc.binary_join_element_wise(words, pa.scalar(b""), pa.scalar(b" ")) if len(words) else words
+    return Words(bytes(_content(joined)), len(words))
+
+
+def _content(column: pa.Array) -> pa.Buffer | bytes:
+    """All values of a binary column, one after the other, without an object for each."""
+    if not len(column):
+        return b""
+    ends = np.frombuffer(column.buffers()[1], np.int32)[column.offset:]
+    return column.buffers()[2].slice(ends[0], ends[len(column)] - ends[0])
+
+
+def _document_counts(documents: DataFrame, text: str, words, size: int) -> tuple[np.ndarray, int]:
+    """In how many of all documents each of the broadcast ``words`` occurs, and the number of documents."""
 
     def count(batches):
-        seen = {0: Counter(), 1: Counter()}
+        terms, seen = words.value.terms, np.zeros(size + 1, np.int64)  # the last one counts the documents
         for batch in batches:
-            for t, toxic in zip(text_bytes(batch.column("text")), batch.column("toxic").to_pylist()):
-                seen[toxic].update(set(words_of(t)))
-        words = list(seen[0].keys() | seen[1].keys())
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(words, pa.binary()), pa.array([seen[1][w] for w in words], pa.int64()),
-             pa.array([seen[0][w] for w in words], pa.int64())], ["word", "toxic", "clean"])
+            for t in text_bytes(batch.column(0)):
+                seen[[terms[w] for w in set(words_of(t)) if w in terms] + [size]] += 1
+        term = np.flatnonzero(seen)
+        yield pa.RecordBatch.from_arrays([pa.array(term), pa.array(seen[term])], ["term", "n"])
+
+    found = documents.select(text).mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(size + 1, np.int64)
+    counts[found.column("term").to_numpy()] = found.column("n").to_numpy()
+    return counts[:-1], int(counts[-1])
+
 
-    totals = examples.agg(F.sum("toxic"), F.count("*")).first()
-    n_toxic, n = float(totals[0] or 0), float(totals[1])
-    a, b = F.col("toxic"), F.col("clean")
-    off = a * (n - n_toxic) - b * n_toxic
-    chi = off * off * n / (F.lit(n_toxic * (n - n_toxic)) * (a + b) * (n - a - b) + 1e-9)
-    words = examples.mapInArrow(count, "word binary, toxic long, clean long").groupBy("word").agg(
-        F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    return words.select("word", (a + b).alias("n"), chi.alias("chi")).where(F.col("chi") >= min_chi_square).orderBy(
-        F.desc("chi"), "word").limit(max_terms).collect()
+def _term_counts(text: bytes, terms: dict[bytes, int]) -> bytes:
+    """Rows of (term, count) as bytes, in the order of the terms."""
+    found = sorted([(terms[w], n) for w, n in Counter(words_of(text)).items() if w in terms])
+    return np.array(found, np.int32).tobytes()
 
 
-def _term_counts(text: bytes, terms: dict[bytes, int]) -> tuple[tuple[int, int], ...]:
-    return tuple(sorted(Counter(terms[w] for w in words_of(text) if w in terms).items()))
+def _parsed(counts: pa.Buffer | bytes) -> np.ndarray:
+    return np.frombuffer(counts, np.int32).reshape(-1, 2)
+
+
+def _chi_square(toxic: np.ndarray, n: np.ndarray, all_toxic: float, everything: int) -> np.ndarray:
+    """Association of each word with the label: ``toxic`` of the ``n`` texts that have it are toxic."""
+    off = toxic * everything - n * all_toxic
+    return off * off * everything / np.maximum(all_toxic * (everything - all_toxic) * n * (everything - n), 1.0)
 
 
 def build_index(documents: DataFrame, labels: DataFrame, *, doc_id: str = "doc_id", text: str = "text",
-                label: str = "toxic", learn: Column | None = None, max_examples: int = MAX_EXAMPLES,
-                max_terms: int = MAX_TERMS, min_chi_square: float = MIN_CHI_SQUARE) -> ExampleIndex:
-    """The index of the labelled documents for which ``learn`` holds, at most ``max_examples`` of them."""
+                label: str = "toxic", learn: Column | None = None, max_examples: int = MAX_EXAMPLES) -> ExampleIndex:
+    """The index of the labelled documents for which ``learn`` holds, at most ``max_examples`` of them.
+
+    A word's weight is its inverse document frequency in all ``documents``,
+    times one plus its chi-square value with the label.  Copies of an example
+    count once in the latter.
+    """
     known = labels.where(F.col(label).isin(0, 1) & F.col(doc_id).isNotNull())
     if learn is not None:
         known = known.where(learn)
     known = known.groupBy(F.col(doc_id).alias("id")).agg(F.max(F.col(label).cast("int")).alias("toxic"))
     known = known.orderBy(F.xxhash64(F.col("id").cast("string"), F.lit("example")), "id").limit(max_examples)
     examples = documents.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).join(F.broadcast(known), "id")
-    found = _telling_words(examples, max_terms, min_chi_square)
-    terms = {bytes(r.word): i for i, r in enumerate(found)}
+    words = _example_words(examples)
+    shared = documents.sparkSession.sparkContext.broadcast(words)
+    having, n_documents = _document_counts(documents, text, shared, words.size)
 
     def shrink(batches):
         for batch in batches:
-            rows = [str(_term_counts(t, terms)) for t in text_bytes(batch.column("text"))]
+            rows = [_term_counts(t, shared.value.terms) for t in text_bytes(batch.column("text"))]
             yield pa.RecordBatch.from_arrays([batch.column("id").cast(pa.int64()), batch.column("toxic"),
-                                              pa.array(rows, pa.string())], ["id", "toxic", "counts"])
-
-    rows = examples.mapInArrow(shrink, "id long, toxic int, counts string").groupBy("counts").agg(
-        F.count("*").alias("total"), F.sum("toxic").alias("toxic"), F.min("id").alias("id")).orderBy("counts").collect()
-    n = sum(r.total for r in rows)
-    rate = sum(r.toxic for r in rows) / n if n else 0.0
-    idf = np.log((n + 1) / (np.array([r.n for r in found], float) + 1)) + 1
-    blank = next((r for r in rows if r.counts == "()"), None)
-    rows = [r for r in rows if r.counts != "()"]
-    vectors = np.zeros((len(rows), len(terms)), np.float32)
-    for i, r in enumerate(rows):
-        for term, count in _parsed(r.counts):
-            vectors[i, term] = (1 + np.log(count)) * idf[term]
-    vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
-    starts = range(0, len(rows), BLOCK)
-    largest = np.array([vectors[s:s + BLOCK].max(0) for s in starts]).reshape(len(starts), len(terms))
-    return ExampleIndex(terms, idf, vectors, largest, np.array([r.total for r in rows]),
-                        np.array([r.toxic for r in rows]), np.array([r.id for r in rows]), rate,
-                        blank.toxic / blank.total if blank else rate)
-
-
-def _parsed(counts: str) -> list[tuple[int, int]]:
-    numbers = [int(x) for x in counts.replace("(", " ").replace(")", " ").replace(",", " ").split()]
-    return list(zip(numbers[::2], numbers[1::2]))
+                                              pa.array(rows, pa.binary())], ["id", "toxic", "counts"])
+
+    found = examples.mapInArrow(shrink, "id long, toxic int, counts binary").groupBy("counts").agg(
+        F.count("*").alias("total"), F.sum("toxic").alias("toxic"), F.min("id").alias("id")).orderBy("id").toArrow()
+    total, toxic, ids = (found.column(c).to_numpy() for c in ("total", "toxic", "id"))
+    counts = found.column("counts").combine_chunks()
+    size = pc.binary_length(counts).to_numpy(zero_copy_only=False) // 8
+    pairs = _parsed(_content(counts))
+    shared.unpersist()
+    rate = float(toxic.sum() / total.sum()) if len(total) else 0.0
+    some = size > 0
+    blank_rate = float(toxic[~some].sum() / total[~some].sum()) if (~some).any() else rate
+    total, toxic, ids = total[some], toxic[some], ids[some]
+    ends = np.cumsum(size[some])
+    examples_of, toxic_of = np.zeros(words.size, np.int64), np.zeros(words.size)
+    for start, end, share in zip(ends - size[some], ends, toxic / total):
+        examples_of[pairs[start:end, 0]] += 1
+        toxic_of[pairs[start:end, 0]] += share
+    chi = _chi_square(toxic_of, examples_of, float((toxic / total).sum()), len(total))
+    weight = ((np.log((n_documents + 1) / (having + 1)) + 1) * (1 + chi)).astype(np.float32)
+    starts = np.r_[0, np.cumsum(examples_of)]
+    free, rows, values = starts[:-1].copy(), np.empty(len(pairs), np.int32), np.empty(len(pairs), np.float32)
+    for row, (start, end) in enumerate(zip(ends - size[some], ends)):
+        term, n = pairs[start:end].T
+        value = (1 + np.log(n)) * weight[term]
+        rows[free[term]], values[free[term]] = row, value / np.linalg.norm(value)
+        free[term] += 1
+    return ExampleIndex(words, weight, starts, rows, values, total, toxic, ids, rate, blank_rate)
 
 
 def score_toxicity(documents: DataFrame, index: ExampleIndex, into: str, *, text: str = "text",
                    neighbours: int = NEIGHBOURS) -> DataFrame:
     """``documents`` with a struct column ``into``: ``score`` (0 to 1) and ``evidence``, the nearest examples' ids.
 
-    A text without any of the index's words, such as a null or empty one, gets
+    A text without any of the examples' words, such as a null or empty one, gets
     the toxic share of the examples that have none either, and no evidence.
     """
     shared = documents.sparkSession.sparkContext.broadcast(index)
 
     def start():
-        known: dict[tuple, tuple[float, list[int]]] = {}  # votes by term counts; cleared when it grows
-
         def score(texts: list[bytes]) -> dict[str, list]:
-            own, votes = shared.value, []
-            for t in texts:
-                counts = _term_counts(t, own.terms)
-                if counts not in known:
-                    if len(known) > 100_000:
-                        known.clear()
-                    known[counts] = own.vote(counts, neighbours)
-                votes.append(known[counts])
-            return {"score": [v[0] for v in votes], "evidence": [v[1] for v in votes]}
+            own = shared.value
+            counts = [_term_counts(t, own.words.terms) for t in texts]
+            votes = {b"": (own.blank_rate, [])}
+            new = [c for c in dict.fromkeys(counts) if c]
+            for i in range(0, len(new), TEXTS):
+                part = new[i:i + TEXTS]
+                votes.update(zip(part, own.votes([_parsed(c) for c in part], neighbours)))
+            return {"score": [votes[c][0] for c in counts], "evidence": [votes[c][1] for c in counts]}
 
         return score
 
