@@ -127,6 +127,17 @@ def test_main_text(tags):
     assert main_text.main_text(page) == "A title First & long paragraph goes on here. Short. One Two"
 
 
+LONG = "A sentence of the article that goes on for a while. " * 20
+
+
+@pytest.mark.parametrize("page", [
+    "<div class='content has-sidebar'><article><p>{}</article></div>", "<div id=page class=no-sidebar><p>{}</div>",
+    "<div class=sidebar><article><p>{}</article></div>", "<form action=x><div><p>{}</div></form>",
+    "<html><head><title>T</title><meta charset=utf-8><body><p>{}</body>", "<head><title>T</title><p>{}"])
+def test_main_text_inside_wrappers_and_after_an_open_head(page):
+    assert main_text.main_text(page.format(LONG)) == LONG.strip()
+
+
 def test_main_text_of_odd_pages(spark):
     pages = spark.createDataFrame([(1, None), (2, ""), (3, "a < b"), (4, "<p>open"), (5, "<nav>menu")], "page_id long, html string")
     rows = main_text.extract_main_text(pages, "r").collect()
