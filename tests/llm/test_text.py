@@ -138,6 +138,11 @@ def test_main_text_inside_wrappers_and_after_an_open_head(page):
     assert main_text.main_text(page.format(LONG)) == LONG.strip()
 
 
+def test_main_text_beside_article_cards():
+    cards = "".join(f"<article><h3>Other {i}</h3><p>Read on</article>" for i in range(4))
+    assert main_text.main_text(f"<body><div><h1>Title</h1><p>{LONG}</div><section>{cards}</section>") == f"Title {LONG.strip()}"
+
+
 def test_main_text_of_odd_pages(spark):
     pages = spark.createDataFrame([(1, None), (2, ""), (3, "a < b"), (4, "<p>open"), (5, "<nav>menu")], "page_id long, html string")
     rows = main_text.extract_main_text(pages, "r").collect()
