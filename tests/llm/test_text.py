@@ -143,6 +143,13 @@ def test_main_text_beside_article_cards():
     assert main_text.main_text(f"<body><div><h1>Title</h1><p>{LONG}</div><section>{cards}</section>") == f"Title {LONG.strip()}"
 
 
+@pytest.mark.parametrize("tags", [("<div>", "</div>"), ("<body>", "</body>")])
+def test_main_text_goes_on_after_an_aside(tags):
+    aside = "<aside><h3>More</h3><ul><li><a>One</a><li><a>Two</a></ul></aside>"
+    page = f"{tags[0]}<p>{LONG * 4}</p>{aside}<p>The end is short.</p><p>Bye.</p>{tags[1]}"
+    assert main_text.main_text(page) == f"{LONG * 4}The end is short. Bye."
+
+
 def test_main_text_of_odd_pages(spark):
     pages = spark.createDataFrame([(1, None), (2, ""), (3, "a < b"), (4, "<p>open"), (5, "<nav>menu")], "page_id long, html string")
     rows = main_text.extract_main_text(pages, "r").collect()
