@@ -8,7 +8,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from wattflow.llm import contamination, licenses, main_text, pieces, quality, token_counts, toxicity
+from wattflow.llm import contamination, licenses, main_text, pieces, quality, queries, token_counts, toxicity
+from wattflow.tables import read_table
 
 # All texts below are made up for the tests.
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -207,3 +208,13 @@ def test_token_totals_follow_inserts_revisions_and_deletes(spark, tmp_path):
     assert {(r.source, r.lang, r.documents, r.tokens, r.characters) for r in store.totals().collect()} == {
         (None, "de", 1, 0, 0), ("b", "en", 2, count("one two three four") + count("x"), 19)}
     assert count("one two three four") == 4
+
+
+def test_token_totals_after_revisions_and_deletes_are_those_of_one_load(spark, sf001, tmp_path, monkeypatch):
+    whole = token_counts.TokenTotals(spark, str(tmp_path), "byte_bpe_50k", token_counts.byte_pair_counter(RANKS))
+    whole.apply("all", read_table(spark, sf001, "documents"))
+    apply, done = token_counts.TokenTotals.apply, []
+    monkeypatch.setattr(token_counts.TokenTotals, "apply", lambda *batch: done.append(apply(*batch)))
+    found = queries.token_totals(spark, sf001).collect()
+    assert done == [True, True, True, False]
+    assert sorted(map(str, found)) == sorted(map(str, whole.totals().collect()))
