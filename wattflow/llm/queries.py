@@ -19,6 +19,7 @@ from wattflow.llm import (
     main_text,
     pieces,
     quality,
+    ranked_search,
     repeats,
     simhash,
     token_counts,
@@ -127,3 +128,8 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """Every line or block of a document that states a licence."""
     return licenses.find_licenses(read_table(spark, folder, "documents"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that score highest for each benchmark item."""
+    return ranked_search.search(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
