@@ -22,10 +22,8 @@ from wattflow.llm import (
     ranked_search,
     repeats,
     simhash,
-    token_counts,
     toxicity,
 )
-from wattflow.session import job_dir
 from wattflow.tables import read_table
 
 TOXIC_FROM = 0.3
@@ -99,26 +97,6 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return repeats.remove_repeats(read_table(spark, folder, "documents")).drop("kept")
 
 
-def token_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents, tokens and characters by source and language, from a store that takes in the whole corpus.
-
-    The corpus arrives in batches.  One document in 16 comes with half of its text first and is revised, another one is
-    deleted and added again, and one batch is sent twice; the totals are those of the whole table.
-    """
-    version = "byte_bpe_50k"
-    counter = token_counts.byte_pair_counter(os.path.join(os.environ["TOKENIZER_DIR"], f"{version}.tiktoken"))
-    store = token_counts.TokenTotals(spark, job_dir(spark, "token-totals"), version, counter)
-    documents = read_table(spark, folder, "documents")
-    part = F.coalesce(fold(16), F.lit(4))
-    half = F.left("text", (F.length("text") / 2).cast("int"))
-    store.apply("first", documents.where(part % 2 == 0).withColumn("text", F.when(part == 0, half).otherwise(F.col("text"))))
-    second = documents.where((part % 2 == 1) | (part == 0)), documents.where(part == 2)
-    store.apply("second", *second)
-    store.apply("third", documents.where(part == 2))
-    store.apply("second", *second)
-    return store.totals()
-
-
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     pages = read_table(spark, folder, "pages").select("page_id", "url", "html")
