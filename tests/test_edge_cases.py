@@ -119,8 +119,7 @@ def test_percentile_rank_with_rare_and_frequent_values(spark, monkeypatch):
     approx(got, [brute(v) for v in vals])
 
 
-def test_exact_quartiles_match_interpolation(spark, monkeypatch):
-    monkeypatch.setattr(stats, "VALUES_PER_BUCKET", 5)
+def test_exact_quartiles_match_interpolation(spark):
     vals = [1.0, 2.0, 3.0, 4.0, None, 100.0] + [float(i % 13) for i in range(60)]
     df = series(spark, vals)
     q = {r.q: r.quantile for r in stats.exact_quantiles(df, "value", [0.25, 0.5, 0.75]).collect()}
