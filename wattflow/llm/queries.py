@@ -21,6 +21,7 @@ from wattflow.llm import (
     quality,
     ranked_search,
     repeats,
+    shingle_join,
     simhash,
     toxicity,
 )
@@ -111,3 +112,8 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
 def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The 50 documents that score highest for each benchmark item."""
     return ranked_search.search(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents whose three-word shingles have a Jaccard similarity of 0.9 or more, as groups."""
+    return shingle_join.similar_groups(read_table(spark, folder, "documents"))
