@@ -6,7 +6,8 @@ so that most prefixes share nothing.  Frequent tokens come last and are indexed
 only as combinations: a token of the class ``k`` counts from the ``k``-th one in
 its cell on, the prefix is extended until enough tokens count, and every
 ``k``-combination in a cell is a key.  A pair that shares a key, and passes the
-bounds on size and position, is verified over both whole sets.
+bounds on size, position and differing marks (see ``_marks``), is verified over
+both whole sets.
 
 Counting tokens costs most.  The order therefore begins with a quarter of all
 possible tokens (by hash), which holds the prefix of nearly every set; only
@@ -20,6 +21,7 @@ compared, so a large group of near copies is not compared pair by pair.
 from __future__ import annotations
 
 from collections import defaultdict
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
@@ -42,6 +44,8 @@ FREQUENT_FROM = 64
 #: Shingles whose repeats are counted at a time when frequent ones are sought.
 _CHUNK = 4_000_000
 _FIRST_QUARTER = 1 << 62
+#: 64-bit words of marks kept for each set.
+_MARK_WORDS = 8
 
 
 class _WordHashes(dict):
@@ -79,6 +83,16 @@ def _names(tokens: np.ndarray) -> tuple[int, bytes]:
     return int.from_bytes(name[:8], "little", signed=True), name
 
 
+def _marks(tokens: np.ndarray) -> list[int]:
+    """512 marks, each set if an odd number of tokens falls on it.
+
+    Tokens that two sets share cancel out, so the sets differ in at least as
+    many tokens as in marks.
+    """
+    odd = np.bincount((tokens >> np.uint64(20)).astype(np.int64) % (64 * _MARK_WORDS), minlength=64 * _MARK_WORDS) % 2
+    return np.packbits(odd.astype(bool)).view(np.int64).tolist()
+
+
 def _needed(n: int, percent: int) -> int:
     """Prefix length of a set of ``n`` tokens: one more than a similar set may lack."""
     return n * (100 - percent) // 100 + 1
@@ -108,9 +122,10 @@ def _combined_keys(tokens: np.ndarray, classes: np.ndarray, n: int, wanted: int,
     return np.array([xxhash.xxh64_intdigest(np.array(c, np.uint64).tobytes()) for c in chosen], np.uint64)
 
 
-def keys_of(tokens: np.ndarray, frequent: np.ndarray, classes: np.ndarray, percent: int) -> tuple[np.ndarray, int, int]:
-    """The keys under which a set may be found, how many of its last ones its prefix does not need, and how many
-    tokens were considered (0 if not just those of the first quarter)."""
+def keys_of(tokens: np.ndarray, frequent: np.ndarray, classes: np.ndarray, percent: int) -> tuple[np.ndarray, int, np.ndarray]:
+    """The keys under which a set may be found, how many of its last ones its prefix does not need, and what is known
+    of the tokens before each key: how many were considered if all are of the first quarter, minus the number of rare
+    ones for a combined key, else 0."""
     n = len(tokens)
     needed = _needed(n, percent)
     at = np.minimum(np.searchsorted(frequent, tokens), max(0, len(frequent) - 1))
@@ -118,12 +133,12 @@ def keys_of(tokens: np.ndarray, frequent: np.ndarray, classes: np.ndarray, perce
     rare = tokens[~common]
     first = int(np.searchsorted(rare, np.uint64(_FIRST_QUARTER)))
     if first >= needed:
-        return rare[:first], first - needed, first
+        return rare[:first], first - needed, np.full(first, first)
     if len(rare) >= needed:
-        return rare, len(rare) - needed, 0
+        return rare, len(rare) - needed, np.zeros(len(rare), np.int64)
     order = np.lexsort((tokens[common], classes[at[common]]))
     more = _combined_keys(tokens[common][order], classes[at[common]][order], n, needed - len(rare), percent)
-    return np.r_[rare, more], 0, 0
+    return np.r_[rare, more], 0, np.repeat([0, -len(rare)], [len(rare), len(more)])
 
 
 def _frequent_tokens(documents: DataFrame, n_sets: int, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -166,7 +181,7 @@ def _keys(documents: DataFrame, smallest: int, size: int, percent: int, frequent
     def run(batches):
         hashes, done = _WordHashes(), set()
         for batch in batches:
-            keys, about = [np.empty(0, np.uint64)], [(0, 0, 0, 0)]
+            keys, before, about = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], [(0, 0, 0)]
             for t in text_bytes(batch.column(0)):
                 tokens = shingles(t, hashes, size)
                 short, _ = _names(tokens)
@@ -174,10 +189,12 @@ def _keys(documents: DataFrame, smallest: int, size: int, percent: int, frequent
                     done.add(short)
                     found, spare, seen = keys_of(tokens, *frequent.value, percent)
                     keys.append(found)
-                    about.append((len(found), short, spare, seen))
-            times, *rest = np.array(about, np.int64).T
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys).view(np.int64)), *(
-                pa.array(np.repeat(r, times)) for r in rest)], ["key", "short", "spare", "seen"])
+                    before.append(seen)
+                    about.append((len(found), short, spare))
+            times, shorts, spares = np.array(about, np.int64).T
+            yield pa.RecordBatch.from_arrays([
+                pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.repeat(shorts, times)),
+                pa.array(np.repeat(spares, times)), pa.array(np.concatenate(before))], ["key", "short", "spare", "seen"])
 
     return documents.select("text").mapInArrow(run, "key long, short long, spare long, seen long")
 
@@ -199,14 +216,16 @@ def _prefixes(rows: DataFrame) -> DataFrame:
     late = ~F.col("key").between(0, _FIRST_QUARTER - 1)
     last = Window.partitionBy("short").orderBy(late.desc(), F.desc("sets"), F.desc("key"))
     ranked = counted.repartition("short").dropDuplicates(["short", "key"]).withColumn("rank", F.row_number().over(last))
-    kept = ranked.where((F.col("rank") > F.col("spare")) | ((F.col("seen") == 0) & ~late))
-    return _shared(kept.select("key", "short", F.greatest(F.col("seen") - F.col("rank"), F.lit(0)).alias("skipped")))
+    kept = ranked.where((F.col("rank") > F.col("spare")) | ((F.col("seen") <= 0) & ~late))
+    return _shared(kept.select("key", "short", F.greatest(F.col("seen") - F.col("rank"), -F.col("seen"), F.lit(0)).alias("skipped")))
 
 
 def _may_link(a: Column, b: Column, percent: int) -> Column:
-    """Whether the sizes and positions of two sets with a shared key allow the similarity."""
+    """Whether the sizes, positions and marks of two sets with a shared key allow the similarity."""
     sizes = 100 * F.least(a["n"], b["n"]) >= percent * F.greatest(a["n"], b["n"])
-    return sizes & ((100 + percent) * (a["skipped"] + b["skipped"]) <= (100 - percent) * (a["n"] + b["n"]))
+    marks = [F.bit_count(a["marks"][i].bitwiseXOR(b["marks"][i])) for i in range(_MARK_WORDS)]
+    differing = F.greatest((a["skipped"] + b["skipped"]).cast("int"), reduce(Column.__add__, marks))
+    return sizes & ((100 + percent) * differing <= (100 - percent) * (a["n"] + b["n"]))
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -227,7 +246,7 @@ def _groups(links: DataFrame) -> DataFrame:
 def _chain(members: DataFrame, percent: int) -> DataFrame:
     """Each set with the next one of the same key, in an order that differs from key to key."""
     order = Window.partitionBy("key").orderBy(F.xxhash64("key", "node"), "node")
-    me = F.struct("node", "n", "skipped")
+    me = F.struct("node", "n", "skipped", "marks")
     pairs = members.select(me.alias("me"), F.lag(me).over(order).alias("next"))
     return pairs.where(_may_link(F.col("me"), F.col("next"), percent)).select(
         F.least("me.node", "next.node").alias("a"), F.greatest("me.node", "next.node").alias("b")).where("a != b")
@@ -242,7 +261,8 @@ def _apart(members: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     size = F.count("*").over(Window.partitionBy("key", "group"))
     placed = placed.withColumn("size", size).withColumn(
         "main", F.max(F.struct("size", "group")).over(Window.partitionBy("key"))["group"])
-    me, other = F.struct("node", "n", "skipped", "group"), F.struct("node", "n", "skipped", "group", "main")
+    me = F.struct("node", "n", "skipped", "marks", "group")
+    other = F.struct("node", "n", "skipped", "marks", "group", "main")
     left = placed.where(F.col("group") != F.col("main")).select("key", me.alias("me"))
     pairs = left.join(placed.select("key", other.alias("other")), "key").where(
         (F.col("me.group") != F.col("other.group")) & _may_link(F.col("me"), F.col("other"), percent)
@@ -272,18 +292,22 @@ def similar_groups(documents: DataFrame, *, doc_id: str = "doc_id", text: str =
         def work(texts):
             sets = [shingles(t, hashes, size) for t in texts]
             names = [_names(s) for s in sets]
-            return {"n": [len(s) for s in sets], "short": [s for s, _ in names], "name": [n for _, n in names]}
+            return {"n": [len(s) for s in sets], "short": [s for s, _ in names], "name": [n for _, n in names],
+                    "marks": [_marks(s) for s in sets]}
 
         return work
 
     prints = reliable_checkpoint(annotate(
-        narrow, "text", into, [("n", pa.int64()), ("short", pa.int64()), ("name", pa.binary())], name).select(
+        narrow, "text", into, [("n", pa.int64()), ("short", pa.int64()), ("name", pa.binary()),
+                           ("marks", pa.list_(pa.int64()))], name).select(
         "doc_id", f"{into}.*"))
-    sets = reliable_checkpoint(prints.where("n > 0").groupBy("name", "short", "n").agg(F.min("doc_id").alias("node")))
+    sets = reliable_checkpoint(prints.where("n > 0").groupBy("name", "short", "n").agg(
+        F.min("doc_id").alias("node"), F.first("marks").alias("marks")))
     smallest = percent // (100 - percent)  # smaller sets are similar to equal ones only
     frequent = spark.sparkContext.broadcast(_frequent_tokens(narrow, sets.count(), size))
     prefixes = _prefixes(_keys(narrow, smallest, size, percent, frequent))
-    members = reliable_checkpoint(prefixes.join(sets.where("node IS NOT NULL"), "short").select("key", "node", "n", "skipped"))
+    members = reliable_checkpoint(prefixes.join(sets.where("node IS NOT NULL"), "short").select(
+        "key", "node", "n", "skipped", "marks"))
 
     folder = job_dir(spark, "shingle-join")
     members.select("node").distinct().write.parquet(f"{folder}/nodes")
