@@ -32,6 +32,11 @@ def record_rows(data):
 
 
 def accepted(pages, runs):
+    return {k: data for k, (_, data, _) in accepted_answers(pages, runs).items()}
+
+
+def accepted_answers(pages, runs):
+    """Time and records of each accepted page, and whether it ends a complete reading."""
     good = {}
     for p in pages.itertuples():
         doc = parse(p.body) if p.http_status == 200 else None
@@ -47,7 +52,7 @@ def accepted(pages, runs):
         n = 0
         while n < cap and (run_id, n) in good:
             data = good[(run_id, n)][2]
-            out[(run_id, n)] = data
+            out[(run_id, n)] = (good[(run_id, n)][0], data, len(data) < size or n == cap - 1)
             n += 1
             if len(data) < size:
                 break

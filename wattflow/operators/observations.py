@@ -9,7 +9,7 @@ many times costs one row per map task, not one row per copy.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattflow.functions.parsing import coerce_value, parse_period, parse_series
@@ -110,6 +110,21 @@ def value_revisions(raw: DataFrame) -> DataFrame:
     )
 
 
+def observation_history(raw: DataFrame) -> DataFrame:
+    """Every value that a key was known to have, with the span of fetch times in which it held.
+
+    Equal values of successive fetches form one version.  ``valid_to`` is null
+    for the version that still holds.  The rows valid at a time are the current
+    observations as of that time.
+    """
+    fetched = usable_readings(raw).groupBy(*KEY, "fetched_at").agg(F.max(winner_struct())["value"].alias("value"))
+    by_fetch = Window.partitionBy(*KEY).orderBy("fetched_at")
+    first = F.row_number().over(by_fetch) == 1
+    changed = first | ~F.col("value").eqNullSafe(F.lag("value").over(by_fetch))
+    versions = fetched.select("*", changed.alias("changed")).where("changed")
+    return versions.select(*KEY, F.col("fetched_at").alias("valid_from"), F.lead("fetched_at").over(by_fetch).alias("valid_to"), "value")
+
+
 def duplicate_rows(raw: DataFrame) -> DataFrame:
     """Raw rows landed two or more times, identical in every column."""
     cols = raw.columns

@@ -9,8 +9,9 @@
    identical model-ready table (Parquet).
 
 All outputs share one run stamp derived from the input (the newest response
-time), and every write overwrites its path, so rerunning after a stop
-rebuilds the same outputs instead of adding duplicates.
+time).  They go to a folder of their own, and a commit record names it once
+all are complete.  Readers follow the newest record: a run that stops leaves
+them on the run before, and running it again gives one copy of its rows.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattflow.plans.clean import clean_readings
+from wattflow.sources import versions
 from wattflow.sources.files import write_csv
 from wattflow.sources.pages import page_ingest, unparsable_pages
 
@@ -41,16 +43,26 @@ def landed_records(pages: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def run_etl(spark: SparkSession, pages: DataFrame, runs: DataFrame, base_dir: str) -> dict:
-    """Lands, cleans and publishes; returns the output paths under the run stamp."""
+    """Lands, cleans and publishes; returns the run's stamp and output paths."""
     p, _ = unlanded(pages, runs)
     stamp = run_stamp(p)
-    raw_path = f"{base_dir}/raw/run_{stamp}"
-    landed_records(pages, runs).write.mode("overwrite").parquet(raw_path)
-    unparsable_pages(p).write.mode("overwrite").parquet(f"{base_dir}/raw/quarantine_{stamp}")
-    raw = spark.read.parquet(raw_path)
-    cleaned = clean_readings(raw, keep=("run_id",))
-    model_ready = f"{base_dir}/model_ready/run_{stamp}"
-    cleaned.write.mode("overwrite").parquet(model_ready)
-    published = spark.read.parquet(model_ready)
-    processed = write_csv(published, f"{base_dir}/processed/run_{stamp}", sort_by=("period",))
-    return {"stamp": stamp, "raw": raw_path, "processed": processed, "model_ready": model_ready}
+    folder = versions.new_folder(base_dir)
+    paths = output_paths(folder, stamp)
+    landed_records(pages, runs).write.parquet(paths["raw"])
+    unparsable_pages(p).write.parquet(paths["quarantine"])
+    cleaned = clean_readings(spark.read.parquet(paths["raw"]), keep=("run_id",))
+    cleaned.write.parquet(paths["model_ready"])
+    write_csv(spark.read.parquet(paths["model_ready"]), paths["processed"], sort_by=("period",))
+    versions.commit(spark, base_dir, folder, stamp)
+    return paths
+
+
+def output_paths(folder: str, stamp: str) -> dict:
+    names = ("raw", "quarantine", "processed", "model_ready")
+    return {"stamp": stamp, **{name: f"{folder}/{name}/run_{stamp}" for name in names}}
+
+
+def current_run(spark: SparkSession, base_dir: str) -> dict | None:
+    """Stamp and output paths of the newest complete run under ``base_dir``, or None."""
+    newest = versions.commits(spark, base_dir).orderBy(F.col("version").desc()).first()
+    return output_paths(newest["folder"], newest["stamp"]) if newest else None

@@ -18,10 +18,13 @@ from wattflow.operators.sequences import training_sequences as cut_sequences
 from wattflow.plans import clean as clean_plan
 from wattflow.plans import etl as etl_plan
 from wattflow.plans import features as feature_plan
+from wattflow.plans import publish as publish_plan
+from wattflow.plans import refresh as refresh_plan
 from wattflow.plans import sequences as sequence_plan
 from wattflow.plans.forecast import forecast_report
 from wattflow.session import job_dir, reliable_checkpoint
 from wattflow.sources import pages as page_source
+from wattflow.sources import versions
 
 OBS = ("respondent", "series", "period", "value")
 
@@ -61,6 +64,13 @@ def duplicate_rows(spark: SparkSession, base: str) -> DataFrame:
     return observations.duplicate_rows(_raw(spark, base))
 
 
+def observation_history(spark: SparkSession, base: str) -> DataFrame:
+    """Every version of every observation with the span in which it was the known value."""
+    out = job_dir(spark, "observation_history") + "/versions"
+    observations.observation_history(_raw(spark, base)).write.parquet(out)
+    return spark.read.parquet(out)
+
+
 def late_arrivals(spark: SparkSession, base: str) -> DataFrame:
     return quality.late_arrivals(_raw(spark, base))
 
@@ -310,6 +320,17 @@ def feature_job(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(paths["table"])
 
 
+def feature_refresh(spark: SparkSession, base: str) -> DataFrame:
+    """Feature rows of the newly fetched records, scaled with the scaler stored for the landed history."""
+    readings, pages, runs = tables.read_table(spark, base, "fuel_readings"), _pages(spark, base), _runs(spark, base)
+    refresh_plan.check_inputs(readings=readings, pages=pages, runs=runs)
+    root = job_dir(spark, "feature_history", base)
+    refresh_plan.fit_history(spark, readings, root)
+    out = job_dir(spark, "feature_refresh") + "/features"
+    refresh_plan.refresh_features(spark, refresh_plan.new_readings(pages, runs), root, out)
+    return spark.read.parquet(out)
+
+
 def sequence_job(spark: SparkSession, base: str) -> DataFrame:
     """Builds and saves features, reloads them, and writes the training samples.
 
@@ -421,8 +442,23 @@ def landing_audit(spark: SparkSession, base: str) -> DataFrame:
 
 
 def etl_run(spark: SparkSession, base: str) -> DataFrame:
-    paths = etl_plan.run_etl(spark, _pages(spark, base), _runs(spark, base), job_dir(spark, "etl"))
-    return spark.read.parquet(paths["model_ready"])
+    root = job_dir(spark, "etl", base)
+    etl_plan.run_etl(spark, _pages(spark, base), _runs(spark, base), root)
+    return spark.read.parquet(etl_plan.current_run(spark, root)["model_ready"])
+
+
+def publish_current(spark: SparkSession, base: str) -> DataFrame:
+    """Current observations with every completely fetched run, landed or not, read from the published version."""
+    root = job_dir(spark, "published", base)
+    publish_plan.publish_current(spark, _raw(spark, base), _pages(spark, base), _runs(spark, base), root)
+    return spark.read.parquet(versions.current_folder(spark, root) + "/observations")
+
+
+def api_repair(spark: SparkSession, base: str) -> DataFrame:
+    """Hours that landing lost and values that it altered, as merged from the recorded API."""
+    exchanges = tables.read_table(spark, base, "api_transcript")
+    folder = publish_plan.repair_from_api(spark, _raw(spark, base), exchanges, job_dir(spark, "repaired", base))
+    return spark.read.parquet(f"{folder}/changes")
 
 
 # ------------------------------------------------------------ streams
