@@ -15,7 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattflow.operators.windows import SERIES_KEYS, micros_since_epoch, past, reverse_past
+from wattflow.operators import blocks
+from wattflow.operators.windows import SERIES_KEYS, TABLE_ORDER, micros_since_epoch, past, reverse_past
 
 try:
     from pyspark import cloudpickle
@@ -39,15 +40,32 @@ def interpolate_columns(columns: Sequence[str], keys: Sequence[str] = SERIES_KEY
     for c in columns:
         prev = F.last(_known(c, t), ignorenulls=True).over(past(keys))
         nxt = F.last(_known(c, t), ignorenulls=True).over(reverse_past(keys))
-        span = (nxt["t"] - prev["t"]).cast("double")
-        between = prev["v"] + (nxt["v"] - prev["v"]) * F.try_divide((t - prev["t"]).cast("double"), span)
-        filled = F.when(F.col(c).isNotNull(), F.col(c)).when(nxt.isNull(), prev["v"]).otherwise(
-            F.when(span == 0, prev["v"]).otherwise(between)
-        )
-        out.append(filled.alias(c))
+        out.append(_between(c, t, prev, nxt).alias(c))
     return out
 
 
+def _between(c: str, t: Column, prev: Column, nxt: Column) -> Column:
+    """The value of ``c`` at time ``t`` on the line between two known points."""
+    span = (nxt["t"] - prev["t"]).cast("double")
+    line = prev["v"] + (nxt["v"] - prev["v"]) * F.try_divide((t - prev["t"]).cast("double"), span)
+    return F.when(F.col(c).isNotNull(), F.col(c)).when(nxt.isNull() | (span == 0), prev["v"]).otherwise(line)
+
+
+def fills_in_parts(df: DataFrame, column: str = "value", keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
+    """All three ordered fills of ``column`` for series that are too long for one task.
+
+    Adds ``<column>_interpolated``, ``<column>_ffill`` and ``<column>_bfill``.
+    Without ``keys`` the whole table is one sequence, in ``TABLE_ORDER``.
+    """
+    order = ("period",) if keys else TABLE_ORDER
+    t = micros_since_epoch("period")
+    parts = blocks.ordered_parts(df, keys, order)
+    known = blocks.nearest_known(parts, {"point": _known(column, t)}, keys, order)
+    before, after = F.col("_before_point"), F.col("_after_point")
+    return known.select(*[F.col(f"`{c}`") for c in df.columns], _between(column, t, before, after).alias(f"{column}_interpolated"),
+                        before["v"].alias(f"{column}_ffill"), after["v"].alias(f"{column}_bfill"))
+
+
 def interpolate(df: DataFrame, columns: Sequence[str] = ("value",), keys: Sequence[str] = SERIES_KEYS, flag: str | None = None) -> DataFrame:
     cols = set(columns)
     filled = interpolate_columns(columns, keys)

@@ -16,7 +16,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from wattflow.operators import blocks
+
 SERIES_KEYS = ("respondent", "series")
+#: Order of the rows where features run over the whole table (``keys=()``) instead of one series.
+TABLE_ORDER = ("period", *SERIES_KEYS)
 
 # Default offsets and frame sizes of the feature set, in rows.
 LAGS = (1, 2, 3, 6, 12, 24, 48, 168)
@@ -56,8 +60,9 @@ def micros_since_epoch(c: str | Column = "period") -> Column:
     return F.timestamp_diff("MICROSECOND", F.expr(_EPOCH), col)
 
 
-def lag_columns(value: str = "value", lags: Sequence[int] = LAGS, keys: Sequence[str] = SERIES_KEYS) -> list[Column]:
-    w = series_window(keys)
+def lag_columns(value: str = "value", lags: Sequence[int] = LAGS, keys: Sequence[str] = SERIES_KEYS,
+                order: Sequence[str] = ("period",)) -> list[Column]:
+    w = series_window(keys, order)
     return [F.lag(value, k).over(w).alias(f"{value}_lag_{k}") for k in lags]
 
 
@@ -82,8 +87,9 @@ def rolling_columns(
     return out
 
 
-def diff_columns(value: str = "value", lags: Sequence[int] = DIFF_LAGS, keys: Sequence[str] = SERIES_KEYS) -> list[Column]:
-    w = series_window(keys)
+def diff_columns(value: str = "value", lags: Sequence[int] = DIFF_LAGS, keys: Sequence[str] = SERIES_KEYS,
+                 order: Sequence[str] = ("period",)) -> list[Column]:
+    w = series_window(keys, order)
     return [(F.col(value) - F.lag(value, k).over(w)).alias(f"{value}_diff_{k}") for k in lags]
 
 
@@ -93,15 +99,41 @@ def with_carried(df: DataFrame, value: str = "value", keys: Sequence[str] = SERI
 
 
 def pct_change_columns(
-    value: str = "value", lags: Sequence[int] = PCT_CHANGE_LAGS, keys: Sequence[str] = SERIES_KEYS, carried: str = "_carried"
+    value: str = "value", lags: Sequence[int] = PCT_CHANGE_LAGS, keys: Sequence[str] = SERIES_KEYS, carried: str = "_carried",
+    order: Sequence[str] = ("period",)
 ) -> list[Column]:
     """Fractional change of the carried-forward value; null on a zero base."""
-    w = series_window(keys)
+    w = series_window(keys, order)
     g = F.col(carried)
     return [(F.try_divide(g, F.lag(g, k).over(w)) - 1).alias(f"{value}_pct_change_{k}") for k in lags]
 
 
+def _over_table(df: DataFrame, compute, reach: int, carry: str | None = None) -> DataFrame:
+    """Trailing features over all rows as one sequence, in ``TABLE_ORDER``; ``carry`` names a column to have as ``_carried``."""
+    parts = blocks.ordered_parts(df, (), TABLE_ORDER)
+    if carry:
+        known = blocks.nearest_known(parts, {"value": F.col(carry)}, (), TABLE_ORDER)
+        parts = known.withColumnRenamed("_before_value", "_carried").drop("_after_value")
+    return blocks.in_blocks(parts, compute, reach, order=TABLE_ORDER).drop("_carried")
+
+
+def table_features(df: DataFrame, value: str = "value") -> DataFrame:
+    """Lags, rolling frames, differences and changes over all series interleaved, in ``TABLE_ORDER``.
+
+    Offsets count rows of the whole table.  Rows are dealt to tasks in blocks,
+    so no task holds the table.
+    """
+    def compute(d: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+        return rolling_features(d, value, keys=keys, order=order).select(
+            "*", *lag_columns(value, keys=keys, order=order), *diff_columns(value, keys=keys, order=order),
+            *pct_change_columns(value, keys=keys, order=order))
+
+    return _over_table(df, compute, max(*LAGS, *ROLLING_WINDOWS, *DIFF_LAGS, *PCT_CHANGE_LAGS), carry=value)
+
+
 def lag_features(df: DataFrame, value: str = "value", lags: Sequence[int] = LAGS, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
+    if not keys:
+        return _over_table(df, lambda d, k, o: d.select("*", *lag_columns(value, lags, k, o)), max(lags))
     return df.select("*", *lag_columns(value, lags, keys))
 
 
@@ -111,6 +143,7 @@ def rolling_features(
     windows: Sequence[int] = ROLLING_WINDOWS,
     stats: Sequence[str] = ROLLING_STATS,
     keys: Sequence[str] = SERIES_KEYS,
+    order: Sequence[str] = ("period",),
 ) -> DataFrame:
     """Trailing n-row mean, sample deviation, min and max, in O(log n) per row.
 
@@ -125,7 +158,9 @@ def rolling_features(
     propagates through every block that covers it.  All lags share one
     window specification, so the series is shuffled and sorted once.
     """
-    w = series_window(keys)
+    if not keys:
+        return _over_table(df, lambda d, k, o: rolling_features(d, value, windows, stats, k, o), max(windows))
+    w = series_window(keys, order)
     top = max(windows).bit_length() - 1
     v = F.col(value)
     base = df.columns
@@ -205,12 +240,16 @@ def sliding_rolling_features(
 
 
 def diff_features(df: DataFrame, value: str = "value", lags: Sequence[int] = DIFF_LAGS, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
+    if not keys:
+        return _over_table(df, lambda d, k, o: d.select("*", *diff_columns(value, lags, k, o)), max(lags))
     return df.select("*", *diff_columns(value, lags, keys))
 
 
 def pct_change_features(
     df: DataFrame, value: str = "value", lags: Sequence[int] = PCT_CHANGE_LAGS, keys: Sequence[str] = SERIES_KEYS
 ) -> DataFrame:
+    if not keys:
+        return _over_table(df, lambda d, k, o: d.select("*", *pct_change_columns(value, lags, k, order=o)), max(lags), carry=value)
     c = with_carried(df, value, keys)
     return c.select(*df.columns, *pct_change_columns(value, lags, keys)).drop("_carried")
 

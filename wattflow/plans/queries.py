@@ -238,6 +238,16 @@ def table_order_lags(spark: SparkSession, base: str) -> DataFrame:
     return windows.table_order_lags(_values(spark, base))
 
 
+def table_features(spark: SparkSession, base: str) -> DataFrame:
+    """Lags, rolling statistics, differences and changes over the whole table in period order."""
+    return windows.table_features(_values(spark, base))
+
+
+def table_fills(spark: SparkSession, base: str) -> DataFrame:
+    """Interpolated and carried values over the whole table in period order."""
+    return impute.fills_in_parts(_values(spark, base), keys=())
+
+
 # ------------------------------------------------------------ whole-table statistics
 
 def value_zscore(spark: SparkSession, base: str) -> DataFrame:
