@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from wattflow import tables
 from wattflow.functions.calendar import add_calendar
-from wattflow.operators import forecast, impute, mix, observations, quality, reports, scale, stats, windows
+from wattflow.operators import arima, forecast, impute, mix, observations, quality, reports, scale, stats, windows
 from wattflow.operators.sequences import training_sequences as cut_sequences
 from wattflow.plans import clean as clean_plan
 from wattflow.plans import etl as etl_plan
@@ -390,6 +390,12 @@ def forecast_ahead(spark: SparkSession, base: str) -> DataFrame:
     return forecast.forecast_ahead(_values(spark, base))
 
 
+def total_forecast(spark: SparkSession, base: str, p: int = 2, d: int = 0, q: int = 2) -> DataFrame:
+    """Each respondent's total generation in the next 24 hours, by an ARIMA model of the given order."""
+    hours = period_mix(spark, base).where(F.col("dominant_fuel").isNotNull())  # hours with a value
+    return arima.forecast_series(hours, p, d, q, value="total_generation")
+
+
 def forecast_job(spark: SparkSession, base: str) -> DataFrame:
     return forecast_report(_values(spark, base))
 
