@@ -47,8 +47,8 @@ FURNITURE_NAMES = frozenset(
     "sidebar social sponsor sponsored subscribe toolbar widget".split())
 #: Those that are furniture even if they are the longest text of a page.
 ALWAYS = frozenset("ad ads advert adverts advertisement advertising comment comments disqus replies sponsored".split())
-NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+)", re.I)
-HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.I)
+ATTRIBUTE = re.compile(r"([^\s=/\"'>]+)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+))?")
+NOT_SHOWN = re.compile(r"display\s*:\s*none", re.I)
 
 
 @dataclass
@@ -81,8 +81,12 @@ def _furniture(name: str, attributes: str, in_article: bool) -> int:
         return 1
     if not attributes or name in ("html", "body", "main", "article"):
         return 0
-    words = {w for value in NAMES.findall(attributes) for w in value.strip("\"'").lower().split()}
-    return 2 if words & ALWAYS else int(bool(words & FURNITURE_NAMES) or bool(HIDDEN.search(attributes)))
+    own = {key.lower(): value.strip("\"'").lower() for key, value in ATTRIBUTE.findall(attributes)}
+    hidden = "hidden" in own or own.get("aria-hidden") == "true" or NOT_SHOWN.search(own.get("style", ""))
+    words = {w for key in ("class", "id", "role") for w in own.get(key, "").split()}
+    if in_article:  # its own heading
+        words.discard("header")
+    return 2 if words & ALWAYS else int(bool(words & FURNITURE_NAMES or hidden))
 
 
 def _parse(page: str) -> tuple[list[Line], list[Element]]:
