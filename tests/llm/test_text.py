@@ -150,6 +150,16 @@ def test_main_text_goes_on_after_an_aside(tags):
     assert main_text.main_text(page) == f"{LONG * 4}The end is short. Bye."
 
 
+@pytest.mark.parametrize("block, stays", [
+    ('<p title="a hidden cost">{}</p>', True), ('<div class="flex hidden md:block">{}</div>', True),
+    ('<div class="header"><h1>{}</h1></div>', True), ("<p hidden>{}</p>", False), ("<p hidden=''>{}</p>", False),
+    ('<p data-x="1" style="color: red; display : none">{}</p>', False), ("<p aria-hidden=true>{}</p>", False),
+    ('<p data-note="display: none">{}</p>', True), ("<p aria-hidden='false'>{}</p>", True)])
+def test_only_hidden_blocks_are_left_out(block, stays):
+    page = f"<body><nav>menu</nav><article>{block.format('Own words.')}<p>{LONG * 3}</p></article></body>"
+    assert ("Own words." in main_text.main_text(page)) == stays
+
+
 def test_main_text_of_odd_pages(spark):
     pages = spark.createDataFrame([(1, None), (2, ""), (3, "a < b"), (4, "<p>open"), (5, "<nav>menu")], "page_id long, html string")
     rows = main_text.extract_main_text(pages, "r").collect()
@@ -167,17 +177,33 @@ def test_pieces_round_trip_and_chunks_give_the_same_pieces(spark):
     docs = spark.createDataFrame([*enumerate(texts), (7, texts[7])], "doc_id long, text string")
     whole = pieces.encode(docs, vocabulary, "ids")
     split = pieces.encode(docs, vocabulary, "ids", chunk_chars=50)
-    score = {i: s for i, s in vocabulary.pieces.values()}
-    value = lambda ids: sum(score.get(i, vocabulary.byte_score) for i in ids)
     first = {r.doc_id: r.ids for r in whole.collect()}
     rows = pieces.decode(split, vocabulary, "ids", "back").collect()
     assert len(rows) == len(texts) + 1
     model = sentencepiece.SentencePieceProcessor(model_file=MODEL)
     for r in rows:
         assert r.back == (r.text or "")
-        assert value(r.ids) == pytest.approx(value(first[r.doc_id]))
+        assert r.ids == first[r.doc_id]
         if "▁" not in r.back:
-            assert model.decode(r.ids) == r.back
+            assert r.ids == model.encode(r.back)
+
+
+def test_chunks_cut_anywhere_give_the_model_s_ids():
+    import sentencepiece
+
+    vocabulary, model = pieces.Vocabulary.load(MODEL), sentencepiece.SentencePieceProcessor(model_file=MODEL)
+    rng = random.Random(8)
+    words = ["representation", "internationalisation", "the", "日本語", "aaaa", "\n", "12345", "🙂", "e", ""]
+    for size in (16, 19, 33, 70):
+        for glue in ("", " "):
+            text = glue.join(rng.choices(words, k=80))
+            whole = " " + text
+            starts = [*range(0, len(whole) - size + 1, size), len(whole)]
+            chunks = [(whole[max(s - vocabulary.reach, 0):s], whole[s:e], whole[e:e + vocabulary.reach])
+                      for s, e in zip(starts, starts[1:])]
+            states = pieces.boundary_states([vocabulary.transfer(*c) for c in chunks])
+            found = [i for c, a, b in zip(chunks, states, states[1:]) for i in vocabulary.between(*c, a, b)]
+            assert found == vocabulary.encode(text) == model.encode(text)
 
 
 def test_licenses(spark):

@@ -1,12 +1,16 @@
 """SentencePiece encoding and decoding, with giant documents split over tasks.
 
-A text is cut into the vocabulary pieces with the highest total score.  That is
-a walk whose steps add scores and whose choices take maxima, so the effect of a
-chunk of text on the walk is a matrix over *boundary states* (how many
-characters of the next chunk the last piece already covers), and chunks combine
-by the max-plus matrix product.  A giant document is cut into chunks; each
-yields its matrix; one pass over the matrices fixes the state at every
-boundary; then every chunk finds its own pieces, independently of the others.
+A byte-pair model joins neighbouring characters and pieces, best score first.
+Its result is the only row of pieces in which every two neighbours stay apart
+when they are encoded on their own: the first join over the edge between two
+pieces needs nothing but these two.  So a text can be walked piece by piece,
+where a step between neighbours that stay apart scores 0 and any other minus
+infinity.  The effect of a chunk of text on the walk is a matrix over *boundary
+states* (the piece that reaches the boundary), and chunks combine by the
+max-plus matrix product.  A giant document is cut into chunks; each yields its
+matrix; one pass over the matrices fixes the state at every boundary; then
+every chunk finds its own pieces, independently of the others.  The ids are
+those of the model, wherever a text is cut.
 
 Blanks are written as U+2581 and one is put before the text, as the vocabulary
 expects.  Characters without a piece, and U+2581 itself, become byte pieces, so
@@ -15,6 +19,7 @@ decoding always gives back the text.
 
 from __future__ import annotations
 
+import heapq
 import re
 from dataclasses import dataclass, field
 from itertools import chain
@@ -31,31 +36,30 @@ from wattflow.session import reliable_checkpoint
 BLANK = "▁"
 #: Longer texts are split into chunks of so many characters.
 CHUNK_CHARS = 1 << 16
-#: Words remembered per task.
+#: Words remembered per task, and pairs of pieces.
 KNOWN_WORDS = 300_000
 NEVER = -np.inf
 #: A word with the blanks before it; pieces never go on over the end of one.
 WORD = re.compile(r" *[^ ]+| +")
 
+#: Pieces that end at each place of a text, with a bit for every entry state that leads there.
+Reached = list[dict[str | None, int]]
+
 
 @dataclass
 class Vocabulary:
-    """Pieces with their ids and scores; ``reach`` is the length of the longest piece.
-
-    ``beginnings`` holds what longer pieces start with, so that a search ends where no piece goes on.
-    """
+    """Pieces with their ids and scores; ``reach`` is the length of the longest piece."""
 
     pieces: dict[str, tuple[int, float]]
-    beginnings: set[str]
     byte_ids: list[int]
-    byte_score: float
     texts: list[bytes]
     reach: int
-    known: dict[str, tuple[list[int], float]] = field(default_factory=dict)
+    known: dict[str, list[int]] = field(default_factory=dict)
+    apart: dict[tuple[str | None, str], bool] = field(default_factory=dict)
 
     @classmethod
     def load(cls, model_file: str) -> Vocabulary:
-        """Read a SentencePiece model.  Frequent pieces come first, and a piece's score falls with the log of its rank."""
+        """Read a SentencePiece model of the byte-pair kind."""
         import sentencepiece
 
         model = sentencepiece.SentencePieceProcessor(model_file=model_file)
@@ -68,51 +72,47 @@ class Vocabulary:
             elif model.is_control(i) or model.is_unknown(i):
                 texts.append(b"")
             else:
-                plain = piece.replace(BLANK, " ")
+                plain, score = piece.replace(BLANK, " "), model.get_score(i)
                 if re.search("[^ ] ", plain):
                     raise ValueError(f"piece {piece!r} goes on over the end of a word")
-                pieces[plain] = (i, -float(np.log(i + 1)))
+                if score % 1:
+                    raise ValueError("the model is not of the byte-pair kind: its scores are no ranks")
+                pieces[plain] = (i, score)
                 texts.append(plain.encode())
-        beginnings = {p[:k] for p in pieces for k in range(1, len(p))}
-        return cls(pieces, beginnings, byte_ids, -2 * float(np.log(len(texts))), texts, max(map(len, pieces)))
-
-    def walk(self, text: str, start: int, stop: int) -> tuple[list[float], list]:
-        """Best score from ``start`` to each later place, by pieces that start before ``stop``; and the last steps."""
-        best, last = [NEVER] * (len(text) + 1), [None] * (len(text) + 1)
-        best[start] = 0.0
-        pieces, size = self.pieces, len(text)
-        for i in range(start, stop):
-            so_far = best[i]
-            if so_far == NEVER:
-                continue
-            for end in range(i + 1, size + 1):
-                part = text[i:end]
-                if found := pieces.get(part):
-                    score = so_far + found[1]
-                    if score > best[end]:
-                        best[end], last[end] = score, (i, [found[0]])
-                elif end == i + 1:
-                    own = [self.byte_ids[b] for b in part.encode()]
-                    score = so_far + self.byte_score * len(own)
-                    if score > best[end]:
-                        best[end], last[end] = score, (i, own)
-                elif part not in self.beginnings:
-                    break
-        return best, last
-
-    def path(self, text: str, start: int, stop: int, end: int) -> tuple[list[int], float]:
-        """The pieces of the best walk from ``start`` to ``end``, and its score."""
-        best, last = self.walk(text, start, stop)
-        steps, at = [], end
-        while at > start:
-            at, ids = last[at]
-            steps.append(ids)
-        return list(chain.from_iterable(reversed(steps))), best[end]
-
-    def word(self, word: str) -> tuple[list[int], float]:
+        return cls(pieces, byte_ids, texts, max(map(len, pieces)))
+
+    def join(self, text: str) -> list[str]:
+        """The pieces of ``text``: the best join first, of equal ones the leftmost."""
+        parts, after, before = list(text), list(range(1, len(text) + 1)), list(range(-1, len(text) - 1))
+        pieces, waiting = self.pieces, []
+
+        def offer(i: int) -> None:
+            if i >= 0 and after[i] < len(parts):
+                both = parts[i] + parts[after[i]]
+                if found := pieces.get(both):
+                    heapq.heappush(waiting, (-found[1], i, both))
+
+        for i in range(len(parts)):
+            offer(i)
+        while waiting:
+            _, i, both = heapq.heappop(waiting)
+            j = after[i]
+            if parts[i] and j < len(parts) and parts[i] + parts[j] == both:
+                parts[i], parts[j], after[i] = both, "", after[j]
+                if after[j] < len(parts):
+                    before[after[j]] = i
+                offer(before[i])
+                offer(i)
+        return [p for p in parts if p]
+
+    def ids(self, part: str) -> list[int]:
+        found = self.pieces.get(part)
+        return [found[0]] if found else [self.byte_ids[b] for b in part.encode()]
+
+    def word(self, word: str) -> list[int]:
         found = self.known.get(word)
         if found is None:
-            found = self.path(word, 0, len(word), len(word))
+            found = list(chain.from_iterable(map(self.ids, self.join(word))))
             if len(word) <= 64:
                 if len(self.known) >= KNOWN_WORDS:
                     self.known.clear()
@@ -120,44 +120,99 @@ class Vocabulary:
         return found
 
     def encode(self, text: str) -> list[int]:
-        """The ids of the best pieces; none for an empty text."""
+        """The model's ids; none for an empty text."""
         out: list[int] = []
         known = self.known
         for word in WORD.findall(" " + text) if text else ():
-            out += (known.get(word) or self.word(word))[0]
+            out += known.get(word) or self.word(word)
         return out
 
     def decode(self, ids) -> bytes:
         return b"".join([self.texts[i] for i in ids])[1:]
 
+    def stay_apart(self, left: str | None, right: str) -> bool:
+        """Whether two neighbouring pieces are the encoding of their joint text; None stands for the start of a word."""
+        found = self.apart.get((left, right))
+        if found is None:
+            if len(self.apart) >= KNOWN_WORDS:
+                self.apart.clear()
+            found = self.join((left or "") + right) == ([left, right] if left else [right])
+            self.apart[left, right] = found
+        return found
+
+    def crossing(self, behind: str, ahead: str) -> list[tuple[int, str | None]]:
+        """The states at a boundary: pieces that begin before it, with the characters they cover after it."""
+        if not behind:
+            return [(0, None)]
+        found = []
+        for back in range(1, min(self.reach, len(behind)) + 1):
+            for over in range(min(self.reach - back, len(ahead)) + 1):
+                part = behind[-back:] + ahead[:over]
+                if part in self.pieces or len(part) == 1:
+                    found.append((over, part))
+        return found
+
+    def walk(self, text: str, entries: list[tuple[int, str | None]], stop: int) -> Reached:
+        """The pieces that can follow the ``entries``, up to those that begin before ``stop``."""
+        reached: Reached = [{} for _ in range(len(text) + 1)]
+        for bit, (over, piece) in enumerate(entries):
+            if over <= len(text):
+                reached[over][piece] = 1 << bit
+        for i in range(stop):
+            if not reached[i]:
+                continue
+            for end in range(i + 1, min(i + self.reach, len(text)) + 1):
+                part = text[i:end]
+                if end > i + 1 and part not in self.pieces:
+                    continue
+                from_here = 0
+                for left, bits in reached[i].items():
+                    if self.stay_apart(left, part):
+                        from_here |= bits
+                if from_here:
+                    reached[end][part] = reached[end].get(part, 0) | from_here
+        return reached
+
+    def back(self, reached: Reached, end: int, piece: str | None, bit: int) -> list[int]:
+        """The ids on the way from an entry to ``piece``, which ends at ``end``."""
+        steps = []
+        while piece is not None and len(piece) <= end:
+            steps.append(self.ids(piece))
+            end -= len(piece)
+            piece = next(left for left, bits in reached[end].items() if bits >> bit & 1 and self.stay_apart(left, piece))
+        return list(chain.from_iterable(reversed(steps)))
+
     def _inner_words(self, chunk: str) -> tuple[int, int]:
         """Where the first word that starts inside ``chunk`` begins, and the last one; equal if there is none."""
         starts = [m.start() + 1 for m in (re.search("[^ ] ", chunk),) if m]
         return (starts[0], max(m.start() + 1 for m in re.finditer("[^ ] ", chunk))) if starts else (0, 0)
 
-    def transfer(self, chunk: str, ahead: str) -> np.ndarray:
-        """Best score from each entry state to each exit state of a chunk; ``ahead`` is the text that follows it."""
-        text, n, out = chunk + ahead, len(chunk), np.full((self.reach, self.reach), NEVER)
+    def transfer(self, behind: str, chunk: str, ahead: str) -> np.ndarray:
+        """Score from each entry state to each exit state of a chunk, which lies between ``behind`` and ``ahead``."""
+        entries, exits, n = self.crossing(behind, chunk[:self.reach]), self.crossing(chunk[-self.reach:], ahead), len(chunk)
         first, last = self._inner_words(chunk)
-        if not first:
-            for s in range(min(self.reach, n + 1)):
-                out[s, :len(ahead) + 1] = self.walk(text, s, n)[0][n:]
-            return out
-        middle = sum(self.word(w)[1] for w in WORD.findall(chunk[first:last]))
-        leave = np.array(self.walk(text[last:], 0, n - last)[0][n - last:])
-        for s in range(min(self.reach, first + 1)):
-            out[s, :len(leave)] = self.walk(chunk[:first], s, first)[0][first] + middle + leave
-        return out
-
-    def between(self, chunk: str, ahead: str, entry: int, leave: int) -> list[int]:
-        """The pieces of a chunk, once the states at both its ends are known."""
-        text, n = chunk + ahead, len(chunk)
+        if first:  # whatever the entry, the words inside begin anew
+            ends = self.walk(chunk[:first], entries, first)[first].values()
+            enter = [any(bits >> e & 1 for bits in ends) for e in range(len(entries))]
+            after = self.walk(chunk[last:] + ahead, [(0, None)], n - last)
+            possible = np.outer(enter, [piece in after[n - last + over] for over, piece in exits])
+        else:
+            after = self.walk(chunk + ahead, entries, n)
+            possible = np.array([[after[n + over].get(piece, 0) >> e & 1 for over, piece in exits] for e in range(len(entries))])
+        return np.where(possible, 0.0, NEVER)
+
+    def between(self, behind: str, chunk: str, ahead: str, entry: int, leave: int) -> list[int]:
+        """The ids of the pieces that begin in a chunk, once the states at both its ends are known."""
+        entries, n = self.crossing(behind, chunk[:self.reach]), len(chunk)
+        over, piece = self.crossing(chunk[-self.reach:], ahead)[leave]
         first, last = self._inner_words(chunk)
-        if not first or entry > first:
-            return self.path(text, entry, n, n + leave)[0]
-        middle = [i for w in WORD.findall(chunk[first:last]) for i in self.word(w)[0]]
-        return [*self.path(chunk[:first], entry, first, first)[0], *middle,
-                *self.path(text[last:], 0, n - last, n - last + leave)[0]]
+        if not first:
+            return self.back(self.walk(chunk + ahead, entries, n), n + over, piece, entry)
+        start = self.walk(chunk[:first], entries, first)
+        end = next(p for p, bits in start[first].items() if bits >> entry & 1)
+        middle = [i for w in WORD.findall(chunk[first:last]) for i in self.word(w)]
+        return [*self.back(start, first, end, entry), *middle,
+                *self.back(self.walk(chunk[last:] + ahead, [(0, None)], n - last), n - last + over, piece, 0)]
 
 
 def combine(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -167,10 +222,10 @@ def combine(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 def boundary_states(matrices: list[np.ndarray]) -> list[int]:
     """The state at each chunk's start and at the end of the last, on the best walk through all chunks."""
-    reached = [np.where(np.arange(len(matrices[0])) == 0, 0.0, NEVER)[None, :]]
+    reached = [np.zeros((1, 1))]
     for m in matrices:
         reached.append(combine(reached[-1], m))
-    states = [0]
+    states = [int(np.argmax(reached[-1]))]
     for m, before in zip(reversed(matrices), reversed(reached[:-1])):
         states.append(int(np.argmax(before[0] + m[:, states[-1]])))
     return states[::-1]
@@ -181,37 +236,39 @@ def _encode_giants(texts: DataFrame, shared, size: int) -> DataFrame:
 
     def cut(batches):
         reach = shared.value.reach
+        least = max(size, reach)
         for batch in batches:
             for digest, text in zip(batch.column("digest").to_pylist(), batch.column("text").to_pylist()):
                 text = " " + text
-                for k, s in enumerate(range(0, len(text), size)):
+                # No chunk is shorter than a piece: the last one takes up the rest.
+                starts = [*range(0, max(len(text) - least, 0) + 1, least), len(text)]
+                for k, (s, e) in enumerate(zip(starts, starts[1:])):
                     yield pa.RecordBatch.from_pydict({
-                        "digest": [digest], "k": pa.array([k], pa.int32()), "chunk": [text[s:s + size]],
-                        "ahead": [text[s + size:s + size + reach - 1]]})
+                        "digest": [digest], "k": pa.array([k], pa.int32()), "behind": [text[max(s - reach, 0):s]],
+                        "chunk": [text[s:e]], "ahead": [text[e:e + reach]]})
 
-    chunks = reliable_checkpoint(texts.mapInArrow(cut, "digest string, k int, chunk string, ahead string").repartition(
+    chunks = reliable_checkpoint(texts.mapInArrow(cut, "digest string, k int, behind string, chunk string, ahead string").repartition(
         "digest", "k"))
 
     def transfers(batches):
         for batch in batches:
-            own = [shared.value.transfer(c, a).tobytes() for c, a in
-                   zip(batch.column("chunk").to_pylist(), batch.column("ahead").to_pylist())]
-            yield pa.RecordBatch.from_arrays([batch.column("digest"), batch.column("k"), pa.array(own, pa.binary())],
-                                             ["digest", "k", "matrix"])
+            own = [shared.value.transfer(*t) for t in zip(*[batch.column(c).to_pylist() for c in ("behind", "chunk", "ahead")])]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("digest"), batch.column("k"), pa.array([len(m) for m in own], pa.int32()),
+                 pa.array([m.tobytes() for m in own], pa.binary())], ["digest", "k", "entries", "matrix"])
 
     def scan(rows: pd.DataFrame) -> pd.DataFrame:
-        # A text of at most 2 GB has at most 32,768 chunks, and their matrices take 2 KB each.
+        # A text of at most 2 GB has at most 32,768 chunks, and their matrices take a few KB each.
         rows = rows.sort_values("k")
-        side = int((len(rows["matrix"].iloc[0]) // 8) ** 0.5)
-        states = boundary_states([np.frombuffer(m, float).reshape(side, side) for m in rows["matrix"]])
+        states = boundary_states([np.frombuffer(m, float).reshape(n, -1) for n, m in zip(rows["entries"], rows["matrix"])])
         return pd.DataFrame({"digest": rows["digest"], "k": rows["k"], "entry": states[:-1], "leave": states[1:]})
 
-    states = chunks.mapInArrow(transfers, "digest string, k int, matrix binary").groupBy("digest").applyInPandas(
+    states = chunks.mapInArrow(transfers, "digest string, k int, entries int, matrix binary").groupBy("digest").applyInPandas(
         scan, "digest string, k int, entry int, leave int")
 
     def trace(batches):
         for batch in batches:
-            rows = zip(*[batch.column(c).to_pylist() for c in ("chunk", "ahead", "entry", "leave")])
+            rows = zip(*[batch.column(c).to_pylist() for c in ("behind", "chunk", "ahead", "entry", "leave")])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("digest"), batch.column("k"),
                  pa.array([shared.value.between(*r) for r in rows], pa.list_(pa.int32()))], ["digest", "k", "ids"])
