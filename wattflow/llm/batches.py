@@ -15,6 +15,9 @@ from pyspark.sql.types import StructField, StructType
 
 Results = dict[str, list]
 
+#: Rows that a text function is given at a time.
+ROWS_TOGETHER = 1000
+
 
 def free_name(df: DataFrame, wanted: str) -> str:
     """``wanted``, with underscores added until no column of ``df`` has the name."""
@@ -29,6 +32,13 @@ def text_bytes(column: pa.Array) -> list[bytes]:
     return [t or b"" for t in column.cast(pa.binary()).to_pylist()]
 
 
+def small_batches(found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``ROWS_TOGETHER``, so that few texts are held as Python values at a time."""
+    for batch in found:
+        for start in range(0, batch.num_rows, ROWS_TOGETHER):
+            yield batch.slice(start, ROWS_TOGETHER)
+
+
 def annotate(df: DataFrame, text: str, into: str, fields: list[tuple[str, pa.DataType]],
              start: Callable[[], Callable[[list[bytes]], Results]]) -> DataFrame:
     """``df`` with a struct column ``into`` computed from the column ``text``.
@@ -42,7 +52,7 @@ def annotate(df: DataFrame, text: str, into: str, fields: list[tuple[str, pa.Dat
 
     def run(found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = start()
-        for batch in found:
+        for batch in small_batches(found):
             results = work(text_bytes(batch.column(text)))
             struct = pa.StructArray.from_arrays(
                 [pa.array(results[name], t) for name, t in fields], fields=list(kind))

@@ -30,14 +30,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattflow.llm.batches import annotate, free_name
+from wattflow.llm.batches import annotate, free_name, small_batches
 from wattflow.session import reliable_checkpoint
 
 BLANK = "▁"
 #: Longer texts are split into chunks of so many characters.
 CHUNK_CHARS = 1 << 16
 #: Words remembered per task, and pairs of pieces.
-KNOWN_WORDS = 300_000
+KNOWN_WORDS = 100_000
 NEVER = -np.inf
 #: A word with the blanks before it; pieces never go on over the end of one.
 WORD = re.compile(r" *[^ ]+| +")
@@ -307,7 +307,7 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary, ids: str, into: str) -> D
     shared = encoded.sparkSession.sparkContext.broadcast(vocabulary)
 
     def run(batches):
-        for batch in batches:
+        for batch in small_batches(batches):
             lists = batch.column(ids)
             texts = []
             for i in range(len(lists)):
