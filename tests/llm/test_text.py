@@ -204,6 +204,7 @@ def test_chunks_cut_anywhere_give_the_model_s_ids():
             states = pieces.boundary_states([vocabulary.transfer(*c) for c in chunks])
             found = [i for c, a, b in zip(chunks, states, states[1:]) for i in vocabulary.between(*c, a, b)]
             assert found == vocabulary.encode(text) == model.encode(text)
+            assert [i for part in vocabulary.join(whole) for i in vocabulary.ids(part)] == found
 
 
 def test_licenses(spark):

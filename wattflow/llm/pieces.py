@@ -36,8 +36,8 @@ from wattflow.session import reliable_checkpoint
 BLANK = "▁"
 #: Longer texts are split into chunks of so many characters.
 CHUNK_CHARS = 1 << 16
-#: Words remembered per task, and pairs of pieces.
-KNOWN_WORDS = 100_000
+#: Pairs of pieces remembered per task.
+KNOWN_PAIRS = 100_000
 NEVER = -np.inf
 #: A word with the blanks before it; pieces never go on over the end of one.
 WORD = re.compile(r" *[^ ]+| +")
@@ -48,13 +48,13 @@ Reached = list[dict[str | None, int]]
 
 @dataclass
 class Vocabulary:
-    """Pieces with their ids and scores; ``reach`` is the length of the longest piece."""
+    """A model with its pieces, their ids and scores; ``reach`` is the length of the longest piece."""
 
+    model: object
     pieces: dict[str, tuple[int, float]]
     byte_ids: list[int]
     texts: list[bytes]
     reach: int
-    known: dict[str, list[int]] = field(default_factory=dict)
     apart: dict[tuple[str | None, str], bool] = field(default_factory=dict)
 
     @classmethod
@@ -79,7 +79,7 @@ class Vocabulary:
                     raise ValueError("the model is not of the byte-pair kind: its scores are no ranks")
                 pieces[plain] = (i, score)
                 texts.append(plain.encode())
-        return cls(pieces, byte_ids, texts, max(map(len, pieces)))
+        return cls(model, pieces, byte_ids, texts, max(map(len, pieces)))
 
     def join(self, text: str) -> list[str]:
         """The pieces of ``text``: the best join first, of equal ones the leftmost."""
@@ -109,23 +109,18 @@ class Vocabulary:
         found = self.pieces.get(part)
         return [found[0]] if found else [self.byte_ids[b] for b in part.encode()]
 
-    def word(self, word: str) -> list[int]:
-        found = self.known.get(word)
-        if found is None:
-            found = list(chain.from_iterable(map(self.ids, self.join(word))))
-            if len(word) <= 64:
-                if len(self.known) >= KNOWN_WORDS:
-                    self.known.clear()
-                self.known[word] = found
-        return found
+    def words(self, text: str) -> list[int]:
+        """The ids of whole words; ``text`` begins with a blank or is empty.
+
+        The model reads U+2581 as a blank, so words of a text that has it are joined here.
+        """
+        if BLANK not in text:
+            return self.model.encode(text[1:])
+        return [i for word in WORD.findall(text) for part in self.join(word) for i in self.ids(part)]
 
     def encode(self, text: str) -> list[int]:
         """The model's ids; none for an empty text."""
-        out: list[int] = []
-        known = self.known
-        for word in WORD.findall(" " + text) if text else ():
-            out += known.get(word) or self.word(word)
-        return out
+        return self.words(" " + text) if text else []
 
     def decode(self, ids) -> bytes:
         return b"".join([self.texts[i] for i in ids])[1:]
@@ -134,7 +129,7 @@ class Vocabulary:
         """Whether two neighbouring pieces are the encoding of their joint text; None stands for the start of a word."""
         found = self.apart.get((left, right))
         if found is None:
-            if len(self.apart) >= KNOWN_WORDS:
+            if len(self.apart) >= KNOWN_PAIRS:
                 self.apart.clear()
             found = self.join((left or "") + right) == ([left, right] if left else [right])
             self.apart[left, right] = found
@@ -210,8 +205,7 @@ class Vocabulary:
             return self.back(self.walk(chunk + ahead, entries, n), n + over, piece, entry)
         start = self.walk(chunk[:first], entries, first)
         end = next(p for p, bits in start[first].items() if bits >> entry & 1)
-        middle = [i for w in WORD.findall(chunk[first:last]) for i in self.word(w)]
-        return [*self.back(start, first, end, entry), *middle,
+        return [*self.back(start, first, end, entry), *self.words(chunk[first:last]),
                 *self.back(self.walk(chunk[last:] + ahead, [(0, None)], n - last), n - last + over, piece, 0)]
 
 
