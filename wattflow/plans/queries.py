@@ -164,9 +164,10 @@ def describe_cleaned(spark: SparkSession, base: str) -> DataFrame:
 
 
 def table_manifest(spark: SparkSession, base: str) -> DataFrame:
-    c = _cleaned(spark, base)
-    m = stats.table_manifest(c)
+    """Writes the cleaned table and, beside it, the manifest of its columns."""
     out = job_dir(spark, "clean")
+    written = clean_plan.run_clean_job(spark, _raw(spark, base), out)
+    m = stats.table_manifest(clean_plan.read_cleaned(spark, written["table"]))
     m.coalesce(1).write.mode("overwrite").json(f"{out}/manifest")
     return spark.read.schema("column_name string, position int, data_type string, null_count bigint, rows bigint").json(
         f"{out}/manifest"
