@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wattflow import tables
 from wattflow.operators import reports
+from wattflow.operators import sequences as cut
 from wattflow.plans import clean, features, queries, sequences
 from wattflow.streaming import store
 
@@ -95,9 +96,10 @@ def test_sequence_job_counts_follow_the_formula(spark, sf001):
     n = feats.groupBy("respondent", "series").count().collect()
     want = sum(max(0, r["count"] - 24) for r in n)
     seq = sequences.run_sequence_job(spark, paths["table"], out_dir)
-    got = spark.read.parquet(seq["table"])
+    got = sequences.load_sequences(spark, seq["table"])
     assert got.count() == want
     shapes = spark.read.json(seq["shapes"]).first()
+    assert shapes.samples == want
     if want:
         assert (shapes.length, shapes.features, shapes.horizon) == (24, 56, 1)
     manifest = spark.read.json(paths["manifest"])
@@ -105,6 +107,17 @@ def test_sequence_job_counts_follow_the_formula(spark, sf001):
     assert spark.read.parquet(paths["scaler"]).where("method = 'standard'").count() == 52
 
 
+@pytest.mark.parametrize("length,horizon,rows", [(3, 1, 4), (3, 2, 5), (6, 3, 2), (1, 1, 1), (24, 1, 240)])
+def test_samples_cut_from_blocks_equal_those_of_the_window(spark, length, horizon, rows):
+    obs = hours(spark, [float(k) for k in range(31)]).union(hours(spark, [1.0, 2.0], "S")).union(
+        hours(spark, [float(-k) for k in range(length + horizon)], "T"))
+    table = obs.selectExpr("*", "value * 2 as twice")
+    want = cut.training_sequences(table, ["value", "twice"], "value", length, horizon)
+    got = cut.cut_blocks(cut.sequence_blocks(table, ["value", "twice"], "value", length, horizon, rows=rows))
+    assert got.schema.simpleString() == want.schema.simpleString()
+    assert sorted(got.collect()) == sorted(want.collect()) and want.count() > 0
+
+
 def test_clean_job_writes_sorted_csv_and_audit(spark, sf001):
     out_dir = tempfile.mkdtemp(prefix="wattflow-clean-")
     raw = tables.read_readings(spark, sf001)

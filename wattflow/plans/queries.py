@@ -302,10 +302,12 @@ def scale_minmax(spark: SparkSession, base: str) -> DataFrame:
 
 
 def scaler_fit(spark: SparkSession, base: str) -> DataFrame:
-    fitted = scale.fit_scaler(_values(spark, base), ["value"])
-    out = job_dir(spark, "features") + "/value_scaler"
-    scale.save_scaler(fitted, out)
-    return scale.load_scaler(spark, out)
+    """Fits the scaler of the values and writes it beside the table that it scales."""
+    values, out = reliable_checkpoint(_values(spark, base)), job_dir(spark, "features")
+    scale.save_scaler(scale.fit_scaler(values, ["value"]), f"{out}/scaler")
+    fitted = scale.load_scaler(spark, f"{out}/scaler")
+    scale.apply_scaler(values, fitted, "standard", ["value"], suffix="_scaled").write.parquet(f"{out}/features")
+    return fitted
 
 
 # ------------------------------------------------------------ sequences and features
@@ -343,16 +345,10 @@ def feature_refresh(spark: SparkSession, base: str) -> DataFrame:
 
 
 def sequence_job(spark: SparkSession, base: str) -> DataFrame:
-    """Builds and saves features, reloads them, and writes the training samples.
-
-    Returns the samples cut from the reloaded feature table (the rows the job
-    wrote), which avoids decoding the large nested sample arrays back from
-    Parquet just to hand them on.
-    """
+    """Builds and saves features, reloads them, stores the training samples and returns what was stored."""
     out = job_dir(spark, "sequences")
     paths = feature_plan.run_feature_job(spark, _values(spark, base), _fuel_names(spark, base), out)
-    sequence_plan.run_sequence_job(spark, paths["table"], out)
-    return sequence_plan.cut_feature_sequences(spark.read.parquet(paths["table"]))
+    return sequence_plan.load_sequences(spark, sequence_plan.run_sequence_job(spark, paths["table"], out)["table"])
 
 
 # ------------------------------------------------------------ forecasting
