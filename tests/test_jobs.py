@@ -107,6 +107,17 @@ def test_sequence_job_counts_follow_the_formula(spark, sf001):
     assert spark.read.parquet(paths["scaler"]).where("method = 'standard'").count() == 52
 
 
+def test_feature_job_counts_nulls_and_outliers(spark, tmp_path):
+    obs = hours(spark, [10.0, 20.0, None, 40.0, 30.0, 20.0, 25.0, 9000.0])
+    plain, _ = features.build_features(obs, ["Gas"], method=None)
+    paths = features.run_feature_job(spark, obs, ["Gas"], str(tmp_path))
+    audit, written = spark.read.json(paths["audit"]).first(), spark.read.parquet(paths["table"])
+    assert written.columns == plain.columns
+    left = sum(v is None for row in written.collect() for v in row)
+    assert (audit.rows, audit.null_cells_after, audit.outliers) == (8, left, 1)
+    assert audit.null_cells_before > left  # the missing value, at least, was filled
+
+
 @pytest.mark.parametrize("length,horizon,rows", [(3, 1, 4), (3, 2, 5), (6, 3, 2), (1, 1, 1), (24, 1, 240)])
 def test_samples_cut_from_blocks_equal_those_of_the_window(spark, length, horizon, rows):
     obs = hours(spark, [float(k) for k in range(31)]).union(hours(spark, [1.0, 2.0], "S")).union(

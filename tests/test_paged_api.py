@@ -1,5 +1,6 @@
 """The paged-API data source, driven by a transport built in the test."""
 
+import datetime as dt
 import json
 
 import pytest
@@ -52,3 +53,45 @@ def test_bad_body_fails_the_read(spark):
     df = spark.read.format("paged_api_bad").option("respondents", "R1").option("max_pages", 1).load()
     with pytest.raises(Exception):
         df.collect()
+
+
+@pytest.fixture
+def pushdown(spark):
+    spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
+    yield
+    spark.conf.unset("spark.sql.python.filterPushdown.enabled")
+
+
+def test_filters_decide_which_pages_are_requested(spark, pushdown, tmp_path):
+    # Made-up history: 100 days of 24 hours, newest first, with two periods that are no dates.
+    start = dt.datetime(2024, 1, 1)
+    rows = [record(0, str(h)) | {"period": (start + dt.timedelta(hours=h)).strftime("%Y-%m-%dT%H")}
+            for h in range(2399, -1, -1)]
+    rows[40]["period"], rows[1000]["period"] = None, "unknown"
+    answer, log = make_transport({"R1": rows, "R2": rows}), str(tmp_path / "requests")
+
+    def transport(respondent, offset, length):
+        with open(log, "a") as f:
+            f.write(f"{respondent} {offset // length}\n")
+        return answer(respondent, offset, length)
+
+    spark.dataSource.register(paged_source(transport, name="paged_api_filters"))
+    source = spark.read.format("paged_api_filters").option("respondents", "R1,R2").option(
+        "page_size", 24).option("push_filters", True)
+
+    def requested(condition):
+        open(log, "w").close()
+        got = source.load().where(condition).collect()
+        return got, open(log).read().splitlines()
+
+    got, asked = requested("respondent_requested = 'R2' and day between '2024-02-10' and '2024-02-12'")
+    assert len(got) == 72 and {r.respondent_requested for r in got} == {"R2"}
+    assert len(asked) < 25 and all(a.startswith("R2") for a in asked)
+    got, asked = requested("respondent_requested in ('R1') and day = '2024-04-09'")  # the newest day
+    assert len(got) == 24 and len(asked) < 15
+    got, _ = requested("day < '2024-01-02'")
+    assert len(got) == 48
+    got, _ = requested("day > '2025-01-01' and respondent_requested = 'R1'")
+    assert got == []
+    got, _ = requested("period = 'unknown' or day is null")
+    assert len(got) == 4

@@ -12,6 +12,13 @@ It travels to executors inside the data source class, so credentials stay
 in the callable and never appear in options, plans or logs.  A failed
 request raises, which fails the task and lets Spark retry it.
 
+With the option ``push_filters``, which needs the session setting
+``spark.sql.python.filterPushdown.enabled``, filters decide what is requested.  Filters on ``respondent_requested`` choose the respondents.  Filters
+on ``day``, the date that a record's period starts with, choose the pages: as
+records come newest first, a few requests find the first and the last page
+that can hold a day of the range.  Call ``load()`` anew for every query then: Spark 4.1
+keeps the requests of one filter for later queries over the same DataFrame.
+
 Usage::
 
     source = paged_source(my_transport)
@@ -22,11 +29,24 @@ Usage::
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import sys
-from collections.abc import Callable, Iterator
-
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from bisect import bisect_left
+from collections.abc import Callable, Iterable, Iterator
+
+from pyspark.sql.datasource import (
+    DataSource,
+    DataSourceReader,
+    EqualTo,
+    Filter,
+    GreaterThan,
+    GreaterThanOrEqual,
+    In,
+    InputPartition,
+    LessThan,
+    LessThanOrEqual,
+)
 
 try:
     from pyspark import cloudpickle
@@ -38,7 +58,8 @@ except (ImportError, AttributeError):
 
 RECORD_SCHEMA = (
     "respondent_requested string, page_no int, record_no int, period string, respondent string, "
-    "respondent_name string, fueltype string, type_name string, value string, value_units string"
+    "respondent_name string, fueltype string, type_name string, value string, value_units string, "
+    "day date"
 )
 
 Transport = Callable[[str, int, int], str]
@@ -50,6 +71,14 @@ def _text(v) -> str | None:
     return v if isinstance(v, str) else json.dumps(v)
 
 
+def day_of(record: dict) -> dt.date | None:
+    """The date that the record's period starts with; None for any other text."""
+    try:
+        return dt.date.fromisoformat(str(record.get("period")).strip()[:10])
+    except ValueError:
+        return None
+
+
 def decode_page(body: str) -> list[dict]:
     """Records of one response body; a body without ``response.data`` raises."""
     doc = json.loads(body, parse_float=str, parse_int=str)
@@ -83,13 +112,42 @@ class _PagedReader(DataSourceReader):
         self.page_size = int(options.get("page_size", 5000))
         self.max_pages = int(options["max_pages"]) if "max_pages" in options else None
 
-    def partitions(self):
-        if self.max_pages is not None:
-            return [PageRequest(r, p, self.page_size) for r in self.respondents for p in range(self.max_pages)]
-        counts = {r: page_count(self.transport(r, 0, self.page_size), self.page_size) for r in self.respondents}
-        return [PageRequest(r, p, self.page_size, p == n - 1) for r, n in counts.items() for p in range(n)]
+        self.since, self.until = dt.date.min, dt.date.max
 
-    def read(self, partition: PageRequest) -> Iterator[tuple]:
+    def partitions(self):
+        return [request for r in self.respondents for request in self._requests(r)]
+
+    def _requests(self, respondent: str) -> list[PageRequest]:
+        n, open_end = self.max_pages, self.max_pages is None
+        if open_end:
+            n = page_count(self.transport(respondent, 0, self.page_size), self.page_size)
+        first, end = self._pages_of_range(respondent, n)
+        return [PageRequest(respondent, p, self.page_size, open_end and p == n - 1) for p in range(first, end)]
+
+    def _pages_of_range(self, respondent: str, n: int) -> tuple[int, int]:
+        """The first page that can hold a day of the range, and the page after the last one.
+
+        A page without any date decides nothing, so it can only widen the result.
+        """
+        newest: dict[int, dt.date | None] = {}
+
+        def newest_day(page: int) -> dt.date | None:
+            if page not in newest:
+                records = self._page(PageRequest(respondent, page, self.page_size), page)
+                newest[page] = next((d for d in map(day_of, records) if d), None)
+            return newest[page]
+
+        first, end = 0, n
+        if self.until < dt.date.max:
+            reached = bisect_left(range(n), True, key=lambda p: (newest_day(p) or self.until) <= self.until)
+            first = max(reached - 1, 0)
+        if self.since > dt.date.min:
+            end = bisect_left(range(n), True, key=lambda p: (newest_day(p) or self.since) < self.since)
+        return first, end
+
+    def read(self, partition: PageRequest | None) -> Iterator[tuple]:
+        if partition is None:  # nothing to request
+            return
         page_no, records = partition.page_no, self._page(partition, partition.page_no)
         yield from self._rows(partition, page_no, records)
         while partition.reads_on and len(records) >= partition.page_size:
@@ -107,9 +165,32 @@ class _PagedReader(DataSourceReader):
                 partition.respondent, page_no, i,
                 _text(r.get("period")), _text(r.get("respondent")), _text(r.get("respondent-name")),
                 _text(r.get("fueltype")), _text(r.get("type-name")), _text(r.get("value")), _text(r.get("value-units")),
+                day_of(r),
             )
 
 
+class _FilteredReader(_PagedReader):
+    """A reader of its own, because Spark refuses ``pushFilters`` in sessions that do not enable it."""
+
+    def pushFilters(self, filters: list[Filter]) -> Iterable[Filter]:
+        """Narrows the requests; Spark still applies the filters on days, as pages hold other days too."""
+        for f in filters:
+            match f:
+                case EqualTo(("respondent_requested",), wanted):
+                    self.respondents = [r for r in self.respondents if r == wanted]
+                    continue
+                case In(("respondent_requested",), wanted):
+                    self.respondents = [r for r in self.respondents if r in wanted]
+                    continue
+                case EqualTo(("day",), dt.date() as day):
+                    self.since, self.until = max(self.since, day), min(self.until, day)
+                case GreaterThan(("day",), dt.date() as day) | GreaterThanOrEqual(("day",), dt.date() as day):
+                    self.since = max(self.since, day)
+                case LessThan(("day",), dt.date() as day) | LessThanOrEqual(("day",), dt.date() as day):
+                    self.until = min(self.until, day)
+            yield f
+
+
 def paged_source(transport: Transport, name: str = "paged_api") -> type[DataSource]:
     """A data source class bound to ``transport``, ready for ``spark.dataSource.register``."""
 
@@ -122,6 +203,7 @@ def paged_source(transport: Transport, name: str = "paged_api") -> type[DataSour
             return RECORD_SCHEMA
 
         def reader(self, schema) -> DataSourceReader:
-            return _PagedReader(transport, self.options)
+            filtered = str(self.options.get("push_filters", "false")).lower() == "true"
+            return (_FilteredReader if filtered else _PagedReader)(transport, self.options)
 
     return PagedApiSource
