@@ -126,8 +126,8 @@ def fit_quality(documents: DataFrame, labels: DataFrame, *, doc_id: str = "doc_i
     prior = min(0.99, max(0.01, 0.5 if mean is None else mean))
     trusted = _sample(known.where(F.col(label) == 1).select(doc_id).distinct(), doc_id, positives)
     good = _sampled_features(documents.select(doc_id, text).join(F.broadcast(trusted), doc_id), text)
-    any_text = _sampled_features(_sample(documents.select(doc_id), doc_id, unlabelled).distinct().join(
-        documents.select(doc_id, text), doc_id), text)
+    drawn = _sample(documents.select(doc_id), doc_id, unlabelled).distinct()
+    any_text = _sampled_features(documents.select(doc_id, text).join(F.broadcast(drawn), doc_id), text)
     if len(good) and len(any_text):
         weights, bias = fit_non_negative(good, any_text, prior)
     else:
