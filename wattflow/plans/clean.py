@@ -3,7 +3,8 @@
 Keeps period, fuel and value, drops rows with any of them unusable, adds the
 cleaner's calendar columns (weekend from Friday) and writes headed CSV sorted
 by period.  Rows and columns before and after are recorded beside the table.
-The only shuffle is the final global sort, which Spark range-partitions.
+The only shuffle is the global sort, which Spark range-partitions; it moves the
+parsed fields alone, and the calendar columns are computed after it.
 """
 
 from __future__ import annotations
@@ -35,21 +36,30 @@ CLEANED_SCHEMA = StructType(
 )
 
 
-def clean_readings(raw: DataFrame, weekend_start: int = CLEANER_WEEKEND_START, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Usable rows with respondent, period, series, value and calendar columns.
-
-    Repeated rows all stay; nothing is deduplicated.  ``keep`` names extra
-    input columns to carry to the end of the row.
-    """
+def parsed_readings(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Usable rows with respondent, period, series and value, and the columns that ``keep`` names."""
     require_columns(raw, REQUIRED)
-    typed = raw.select(
+    return raw.select(
         "respondent",
         parse_period("period").alias("period"),
         parse_series("type_name").alias("series"),
         coerce_value("value").alias("value"),
         *keep,
     ).dropna(subset=["period", "series", "value"])
-    return typed.select("respondent", "period", "series", "value", *calendar_columns("period", weekend_start), *keep)
+
+
+def with_calendar(parsed: DataFrame, weekend_start: int = CLEANER_WEEKEND_START, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The cleaned table's columns, in order, from rows of ``parsed_readings``."""
+    return parsed.select("respondent", "period", "series", "value", *calendar_columns("period", weekend_start), *keep)
+
+
+def clean_readings(raw: DataFrame, weekend_start: int = CLEANER_WEEKEND_START, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Usable rows with respondent, period, series, value and calendar columns.
+
+    Repeated rows all stay; nothing is deduplicated.  ``keep`` names extra
+    input columns to carry to the end of the row.
+    """
+    return with_calendar(parsed_readings(raw, keep), weekend_start, keep)
 
 
 def run_clean_job(spark: SparkSession, raw: DataFrame, out_dir: str) -> dict:
@@ -60,9 +70,9 @@ def run_clean_job(spark: SparkSession, raw: DataFrame, out_dir: str) -> dict:
     comes from Parquet metadata, so the audit costs no extra pass.
     """
     after = Observation("rows_after")
-    cleaned = clean_readings(raw)
-    ordered = cleaned.orderBy("period").observe(after, F.count(F.lit(1)).alias("rows"))
-    table = write_csv(ordered, f"{out_dir}/cleaned")
+    ordered = parsed_readings(raw).orderBy("period").observe(after, F.count(F.lit(1)).alias("rows"))
+    cleaned = with_calendar(ordered)
+    table = write_csv(cleaned, f"{out_dir}/cleaned")
     audit = spark.createDataFrame(
         [(raw.count(), len(raw.columns), after.get["rows"], len(cleaned.columns))],
         "rows_before long, columns_before int, rows_after long, columns_after int",
