@@ -167,3 +167,13 @@ def test_forecast_job_reports_every_series(spark, sf001):
     assert ok.phi.abs().lt(1).all() and ok.theta.abs().lt(1).all()
     assert (ok.rmse.dropna() >= 0).all()
     assert set(rep.status) <= {"ok", "too_short", "non_finite"}
+
+
+def test_cleaned_csv_is_compressed_and_sorted_before_the_calendar(spark, tmp_path):
+    # Made-up readings.
+    raw = spark.createDataFrame([("2024-01-02T03", "A", "Wind", "1"), ("2024-01-01T05", "A", "Wind", "2")],
+                                "period string, respondent string, type_name string, value string")
+    paths = clean.run_clean_job(spark, raw, str(tmp_path))
+    back = clean.read_cleaned(spark, paths["table"])
+    assert all(f.endswith(".csv.gz") for f in back.inputFiles())
+    assert sorted((r.period.day, r.hour, r.value) for r in back.collect()) == [(1, 5, 2.0), (2, 3, 1.0)]
