@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattflow.plans.clean import clean_readings
+from wattflow.plans.clean import clean_readings, with_calendar
 from wattflow.sources import versions
 from wattflow.sources.files import write_csv
 from wattflow.sources.pages import page_ingest, unparsable_pages
@@ -52,7 +52,9 @@ def run_etl(spark: SparkSession, pages: DataFrame, runs: DataFrame, base_dir: st
     unparsable_pages(p).write.parquet(paths["quarantine"])
     cleaned = clean_readings(spark.read.parquet(paths["raw"]), keep=("run_id",))
     cleaned.write.parquet(paths["model_ready"])
-    write_csv(spark.read.parquet(paths["model_ready"]), paths["processed"], sort_by=("period",))
+    # Only the fields are sorted; the calendar columns follow from the period.
+    fields = spark.read.parquet(paths["model_ready"]).select("respondent", "period", "series", "value", "run_id")
+    write_csv(with_calendar(fields.orderBy("period"), keep=("run_id",)), paths["processed"])
     versions.commit(spark, base_dir, folder, stamp)
     return paths
 
