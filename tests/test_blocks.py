@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same
-from wattflow.operators import blocks, impute, windows
+from wattflow.operators import blocks, impute, observations, windows
 
 
 @pytest.fixture(scope="module", autouse=True)
@@ -63,3 +63,14 @@ def test_features_without_keys_run_over_the_whole_table(series, build, monkeypat
 def test_empty_table(series):
     assert windows.table_features(series.limit(0)).count() == 0
     assert impute.fills_in_parts(series.limit(0), keys=()).count() == 0
+
+
+def test_merge_and_windows_of_a_series_share_one_shuffle(spark):
+    # Made-up readings; the second fetch revises the first hour.
+    rows = [("2024-01-01T00", "A", "Wind", "WND", "1", 1, 1), ("2024-01-01T00", "A", "Wind", "WND", "5", 2, 2),
+            ("2024-01-01T01", "A", "Wind", "WND", "3", 1, 1), ("2024-01-01T02", "A", "Wind", "WND", "4", 1, 1)]
+    raw = spark.createDataFrame(rows, "period string, respondent string, type_name string, fueltype string, value string, "
+                                      "run_id long, fetched int").selectExpr("*", "timestamp_ntz'2024-01-02' + make_dt_interval(fetched) AS fetched_at")
+    out = windows.rolling_features(observations.series_values(raw), windows=(3,))
+    assert out._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert [r.value_rolling_mean_3 for r in out.orderBy("period").collect()] == [None, None, 4.0]
