@@ -177,3 +177,20 @@ def test_cleaned_csv_is_compressed_and_sorted_before_the_calendar(spark, tmp_pat
     back = clean.read_cleaned(spark, paths["table"])
     assert all(f.endswith(".csv.gz") for f in back.inputFiles())
     assert sorted((r.period.day, r.hour, r.value) for r in back.collect()) == [(1, 5, 2.0), (2, 3, 1.0)]
+
+
+def test_wide_feature_rows_are_not_dealt_anew(spark, monkeypatch):
+    # Made-up observations.
+    obs = spark.createDataFrame([("A", s, dt.datetime(2024, 1, 1, h), float(h)) for s in ("Wind", "Solar") for h in range(4)],
+                                "respondent string, series string, period timestamp_ntz, value double")
+    plans, fill = [], features.interpolate_wide
+
+    def watched(df, columns):
+        out = fill(df, columns)
+        plans.append(out._jdf.queryExecution().executedPlan().toString())
+        return out
+
+    monkeypatch.setattr(features, "interpolate_wide", watched)
+    features.build_features(obs, ["Wind", "Solar"], method=None)
+    dealt = [line for line in plans[0].splitlines() if "Exchange hashpartitioning(respondent" in line]
+    assert len(dealt) == 2 and "period" in dealt[1], dealt  # by hour first, then once by series
