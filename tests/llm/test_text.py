@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -207,6 +208,28 @@ def test_chunks_cut_anywhere_give_the_model_s_ids():
             assert [i for part in vocabulary.join(whole) for i in vocabulary.ids(part)] == found
 
 
+def test_repeated_words_are_encoded_once():
+    import sentencepiece
+
+    vocabulary, model = pieces.Vocabulary.load(MODEL), sentencepiece.SentencePieceProcessor(model_file=MODEL)
+    given = []
+
+    class Counted:
+        def encode(self, texts, **options):
+            given.extend(texts)
+            return model.encode(texts, **options)
+
+    vocabulary.model = Counted()
+    rng = random.Random(9)
+    words = ["the", "representation", "日本語", "🙂", "\n", "a\nb", "", "1,234", "\0"]
+    texts = [" ".join(rng.choices(words, k=rng.randint(0, 40))).encode() for _ in range(300)] + [b"", b" ", b"the ", b"  the  "]
+    for _ in range(2):
+        assert [ids.tolist() for ids in vocabulary.encode_all(texts)] == [model.encode(t.decode()) for t in texts]
+    assert sum(map(len, given)) < 1000
+    odd = "▁ the ▁▁x".encode()
+    assert vocabulary.decode_all(pa.array(vocabulary.encode_all([odd, b"the"]), pa.list_(pa.int32()))) == [odd, b"the"]
+
+
 def test_licenses(spark):
     apache = licenses.TEMPLATES[1][1].split(" ")
     wrapped = "\n".join(" ".join(apache[i:i + 9]) for i in range(0, len(apache), 9))

@@ -15,6 +15,9 @@ those of the model, wherever a text is cut.
 Blanks are written as U+2581 and one is put before the text, as the vocabulary
 expects.  Characters without a piece, and U+2581 itself, become byte pieces, so
 decoding always gives back the text.
+
+Pieces never go on over the end of a word, so the texts of a batch are cut into
+words first and every distinct word is encoded once.
 """
 
 from __future__ import annotations
@@ -22,11 +25,13 @@ from __future__ import annotations
 import heapq
 import re
 from dataclasses import dataclass, field
+from functools import cached_property
 from itertools import chain
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,6 +43,10 @@ BLANK = "▁"
 CHUNK_CHARS = 1 << 16
 #: Pairs of pieces remembered per task.
 KNOWN_PAIRS = 100_000
+#: Words remembered per task with their ids.
+KNOWN_WORDS = 500_000
+#: The model takes longer per character for long texts, so it is given about so many bytes of words at a time.
+WORDS_TOGETHER = 1 << 12
 NEVER = -np.inf
 #: A word with the blanks before it; pieces never go on over the end of one.
 WORD = re.compile(r" *[^ ]+| +")
@@ -56,6 +65,12 @@ class Vocabulary:
     texts: list[bytes]
     reach: int
     apart: dict[tuple[str | None, str], bool] = field(default_factory=dict)
+    known: tuple[pa.BinaryArray, pa.ListArray] | None = None
+
+    @cached_property
+    def sizes(self) -> np.ndarray:
+        """The number of bytes that each id stands for."""
+        return np.array([len(t) for t in self.texts])
 
     @classmethod
     def load(cls, model_file: str) -> Vocabulary:
@@ -116,14 +131,54 @@ class Vocabulary:
         """
         if BLANK not in text:
             return self.model.encode(text[1:])
-        return [i for word in WORD.findall(text) for part in self.join(word) for i in self.ids(part)]
+        return [i for word in WORD.findall(text) for i in self.joined_ids(word)]
+
+    def joined_ids(self, word: str) -> list[int]:
+        return [i for part in self.join(word) for i in self.ids(part)]
 
     def encode(self, text: str) -> list[int]:
         """The model's ids; none for an empty text."""
         return self.words(" " + text) if text else []
 
-    def decode(self, ids) -> bytes:
-        return b"".join([self.texts[i] for i in ids])[1:]
+    def encode_all(self, texts: list[bytes]) -> list[np.ndarray]:
+        """``encode`` for many texts."""
+        words, ends = cut_words(texts)
+        found = words.dictionary_encode()
+        distinct, known = found.dictionary, self.known or (words[:0], pa.array([], pa.list_(pa.int32())))
+        place = pc.index_in(distinct, known[0])
+        new = distinct.filter(place.is_null())
+        every = pa.concat_arrays([known[1], self._word_ids(new)])
+        if len(every) <= KNOWN_WORDS:
+            self.known = pa.concat_arrays([known[0], new]), every
+        place = place.fill_null(-1).to_numpy(zero_copy_only=False).copy()
+        place[place < 0] = np.arange(len(known[0]), len(every))
+        ids = every.take(pa.array(place).take(found.indices))
+        return np.split(ids.values.to_numpy(), ids.offsets.to_numpy()[ends[:-1]])
+
+    def _word_ids(self, words: pa.BinaryArray) -> pa.ListArray:
+        """The ids of each of some distinct words, which all begin with a blank."""
+        # The model drops a lone blank and reads U+2581 as one.
+        odd = pc.or_(pc.match_substring(words, BLANK), pc.ends_with(words, " "))
+        plain = words.filter(pc.invert(odd))
+        content = b"".join(plain.to_pylist())
+        ends = np.cumsum(pc.binary_length(plain).to_numpy(zero_copy_only=False), dtype=np.int64)
+        cuts = [0, *ends[:-1][np.diff(ends // WORDS_TOGETHER) > 0].tolist(), len(content)]
+        together = self.model.encode([content[a + 1:b].decode() for a, b in zip(cuts, cuts[1:])], num_threads=1)
+        ids = np.fromiter(chain.from_iterable(together), np.int32)
+        # The pieces cover the words' bytes in order, which tells where the ids of each word end.
+        stops = np.searchsorted(np.cumsum(self.sizes[ids]), ends, "right")
+        of_plain = pa.ListArray.from_arrays(pa.array(np.r_[0, stops], pa.int32()), pa.array(ids))
+        of_odd = pa.array([self.joined_ids(w.decode()) for w in words.filter(odd).to_pylist()], pa.list_(pa.int32()))
+        order = np.argsort(odd.to_numpy(zero_copy_only=False), kind="stable")
+        return pa.concat_arrays([of_plain, of_odd]).take(pa.array(np.argsort(order)))
+
+    def decode_all(self, lists: pa.ListArray) -> list[bytes]:
+        """The texts that lists of ids stand for; none for a null."""
+        sizes = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
+        parts = pa.array(self.texts, pa.large_binary()).take(lists.flatten())
+        places = np.frombuffer(parts.buffers()[1], np.int64, len(parts) + 1)[np.r_[0, np.cumsum(sizes, dtype=np.int64)]].tolist()
+        content = memoryview(parts.buffers()[2] or b"")
+        return [bytes(content[start + 1:end]) for start, end in zip(places, places[1:])]
 
     def stay_apart(self, left: str | None, right: str) -> bool:
         """Whether two neighbouring pieces are the encoding of their joint text; None stands for the start of a word."""
@@ -209,6 +264,19 @@ class Vocabulary:
                 *self.back(self.walk(chunk[last:] + ahead, [(0, None)], n - last), n - last + over, piece, 0)]
 
 
+def cut_words(texts: list[bytes]) -> tuple[pa.BinaryArray, np.ndarray]:
+    """The words of all texts, each with the blanks before it, and how many there are up to the end of each text."""
+    content = np.frombuffer(b"".join([b" " + t for t in texts if t]), np.uint8)
+    sizes = np.array([len(t) + 1 if t else 0 for t in texts], np.int64)
+    ends, begins = np.cumsum(sizes), content == ord(" ")
+    begins[1:] &= content[:-1] != ord(" ")
+    begins[(ends - sizes)[sizes > 0]] = True
+    starts = np.flatnonzero(begins)
+    places = np.append(starts, len(content)).astype(np.int32)
+    words = pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(places), pa.py_buffer(content)])
+    return words, np.searchsorted(starts, ends)
+
+
 def combine(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Max-plus product: the matrix of two neighbouring chunks taken together."""
     return (a[:, :, None] + b[None, :, :]).max(1)
@@ -283,8 +351,7 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, into: str, *, text: str
     found, digest, key = free_name(documents, "found"), free_name(documents, "text_digest"), "digest"
 
     def start():
-        own = shared.value
-        return lambda texts: {"ids": [np.array(own.encode(t.decode()), np.int32) for t in texts]}
+        return lambda texts: {"ids": shared.value.encode_all(texts)}
 
     long = F.coalesce(F.length(text), F.lit(0)) > chunk_chars
     short = annotate(documents.where(~long), text, found, [("ids", pa.list_(pa.int32()))], start)
@@ -302,11 +369,7 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary, ids: str, into: str) -> D
 
     def run(batches):
         for batch in small_batches(batches):
-            lists = batch.column(ids)
-            texts = []
-            for i in range(len(lists)):
-                own = lists[i].values
-                texts.append(shared.value.decode(own.to_numpy(zero_copy_only=False).tolist()) if own is not None else b"")
+            texts = shared.value.decode_all(batch.column(ids))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary()).cast(pa.string())],
                                              [*batch.schema.names, into])
 
