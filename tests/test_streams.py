@@ -5,8 +5,10 @@ import tempfile
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same, duck
+from wattflow.operators.observations import usable_readings
 from wattflow.plans import oracles
 from wattflow.streaming import observations as obs_stream
 from wattflow.streaming import quarantine as q_stream
@@ -70,6 +72,19 @@ def test_totals_stream_matches_batch(spark, sf001, landed):
     assert_same(obs_stream.read_totals(spark, f"{out}/totals").toPandas(), want)
 
 
+def test_long_backlog_is_read_in_few_batches(spark, sf001):
+    table = pq.read_table(f"{sf001}/fuel_readings.parquet").slice(0, 240)
+    stage, out = tempfile.mkdtemp(prefix="wattflow-backlog-"), tempfile.mkdtemp(prefix="wattflow-backlog-out-")
+    for i in range(80):
+        pq.write_table(table.slice(i * 3, 3), f"{stage}/part-{i:03d}.parquet")
+    got = obs_stream.run_totals_until_caught_up(spark, stage, out)
+    assert len([f for f in os.listdir(f"{out}/totals") if f.startswith("batch=")]) == 4
+    whole = ObservationTable(spark, f"{out}/whole")
+    whole.merge(usable_readings(spark.read.parquet(stage)))
+    want = whole.read().groupBy("respondent", "period").agg(F.coalesce(F.sum("value"), F.lit(0.0)).alias("total_generation"))
+    assert_same(got.select("respondent", "period", "total_generation").toPandas(), want.toPandas())
+
+
 def test_quarantine_stream_replay_does_not_repeat(spark, sf001, landed):
     _, paths = landed
     stage = _staged(paths, 6)

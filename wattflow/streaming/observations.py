@@ -9,7 +9,9 @@ no key is lost or counted twice.  Lateness never drops a row: the winner
 rule alone decides, so no watermark is needed.
 
 The hourly totals stream refreshes, in the same micro-batch, the totals of
-every hour whose observations the batch touched.
+every hour whose observations the batch touched.  For that it reads what
+earlier batches stored of these days, so a long backlog is read in a few large
+batches: with batches of a fixed size the work would grow with its square.
 """
 
 from __future__ import annotations
@@ -23,12 +25,21 @@ from wattflow.streaming.store import ObservationTable
 TOTALS_SCHEMA = "respondent string, period timestamp_ntz, total_generation double, fuels bigint, last_fetched_at timestamp_ntz, batch bigint"
 
 
-def reading_stream(spark: SparkSession, path: str, files_per_trigger: int = 16) -> DataFrame:
-    """A file stream over a readings table (a folder of files, or one file)."""
+#: Fewest files of a micro-batch, and most micro-batches that the files present at the start are read in.
+BATCH_FILES = 16
+BACKLOG_BATCHES = 4
+
+
+def reading_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
+    """A file stream over a readings table (a folder of files, or one file).
+
+    Without ``files_per_trigger`` the size of a micro-batch follows the number of files.
+    """
     static = spark.read.parquet(path)
-    reader = spark.readStream.schema(static.schema).option("maxFilesPerTrigger", files_per_trigger)
-    folder, name = path.rstrip("/").rsplit("/", 1)
     files = static.inputFiles()
+    together = files_per_trigger or max(BATCH_FILES, -(-len(files) // BACKLOG_BATCHES))
+    reader = spark.readStream.schema(static.schema).option("maxFilesPerTrigger", together)
+    folder, name = path.rstrip("/").rsplit("/", 1)
     if len(files) == 1 and files[0].endswith(f"/{name}"):
         # The table is a single file: stream its folder, restricted to that file.
         return reader.option("pathGlobFilter", name).parquet(folder)
