@@ -1,6 +1,7 @@
 """Contamination, classifiers, page text, pieces, licences and token totals on small tables."""
 
 import os
+import pickle
 import random
 from collections import Counter
 
@@ -105,6 +106,14 @@ def test_toxicity_of_held_out_texts_and_exact_neighbours(spark):
         assert found <= {i for i in range(len(every)) if every[i] > 0 and every[i] >= least - 3e-5}
 
 
+def test_toxicity_index_is_sent_in_few_bytes(spark):
+    docs, labels, _ = _corpus(spark, lambda rng, text: text + " zork")
+    index = toxicity.build_index(docs, labels)
+    assert len(pickle.dumps(index)) < 7 * len(index.rows)
+    lengths = np.bincount(index.rows, index.values.astype(float) ** 2)
+    assert lengths == pytest.approx(np.ones(len(index.total)), abs=1e-5)
+
+
 def test_toxicity_knows_rare_insults_beside_many_copies_of_a_long_text(spark):
     copied = " ".join(f"plain{i}" for i in range(600))
     rows = [(i, copied, 0) for i in range(400)]

@@ -13,8 +13,10 @@ nearest ones.
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Collection
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +33,9 @@ MAX_EXAMPLES = 50_000
 COMMON = 384
 BLOCK = 64
 #: Texts compared with the examples at a time.
-TEXTS = 64
+TEXTS = 256
+#: Words whose values are worked out at a time.
+WORDS_TOGETHER = 20_000
 NEIGHBOURS = 25
 #: Weight of the corpus-wide rate in each vote; the nearest example has 1.
 SMOOTHING = 1.0
@@ -50,22 +54,42 @@ class Words:
     def terms(self) -> dict[bytes, int]:
         return {w: i for i, w in enumerate(self.joined.split())}
 
+    def numbers(self, words: Collection[bytes]) -> np.ndarray:
+        """The number of each word, or -1."""
+        return np.fromiter(map(self.terms.get, words, repeat(-1)), np.int32, len(words))
+
 
 @dataclass
 class ExampleIndex:
-    """Distinct example vectors of unit length by word, with what each stands for."""
+    """Distinct examples by word, with what each stands for.
+
+    It is sent to every executor, so it holds word counts in the smallest
+    integer type; the values of the unit vectors are worked out where they are used.
+    """
 
     words: Words  # all words of the examples
     weight: np.ndarray  # of each word
     starts: np.ndarray  # where the examples of each word start in the next two, and their end
     rows: np.ndarray
-    values: np.ndarray
+    counts: np.ndarray  # how often the example has the word
+    length: np.ndarray  # of each distinct vector before it is scaled to 1
     total: np.ndarray  # labelled rows behind each distinct vector
     toxic: np.ndarray  # of these, the toxic ones
     ids: np.ndarray  # smallest doc_id behind each distinct vector
     rate: float  # share of toxic rows among all examples
     blank_rate: float  # the same among examples without any word
 
+    @cached_property
+    def values(self) -> np.ndarray:
+        """The value of each word in the unit vector of each of its examples."""
+        values = np.empty(len(self.rows), np.float32)
+        for first in range(0, len(self.weight), WORDS_TOGETHER):
+            starts = self.starts[first:first + WORDS_TOGETHER + 1]
+            own = slice(starts[0], starts[-1])
+            weight = np.repeat(self.weight[first:first + WORDS_TOGETHER], np.diff(starts))
+            values[own] = (1 + np.log(self.counts[own], dtype=float)) * weight / self.length[self.rows[own]]
+        return values
+
     @cached_property
     def common(self) -> tuple[np.ndarray, np.ndarray]:
         """The dense row of each word, or -1; and these rows, padded to whole blocks."""
@@ -90,11 +114,16 @@ class ExampleIndex:
             shared[i, at[at >= 0]] = value[at >= 0]
             rare.append((term[at < 0], value[at < 0]))
         found = shared @ dense
-        for own, (term, value) in zip(found, rare):
-            start = self.starts[term]
-            n = self.starts[term + 1] - start
-            posting = np.arange(n.sum()) + np.repeat(start - np.cumsum(n) + n, n)
-            own += np.bincount(self.rows[posting], self.values[posting] * np.repeat(value, n), len(own))
+        sizes = [self.starts[term + 1] - self.starts[term] for term, _ in rare]
+        most = max((int(n.sum()) for n in sizes), default=0)
+        rows, products = np.empty(most, np.intp), np.empty(most)
+        for own, (term, value), size in zip(found, rare, sizes):
+            n = 0
+            for start, end in zip(self.starts[term].tolist(), self.starts[term + 1].tolist()):
+                part = slice(n, n := n + end - start)
+                rows[part], products[part] = self.rows[start:end], self.values[start:end]
+            products[:n] *= np.repeat(value, size)
+            own += np.bincount(rows[:n], products[:n], len(own))
         return found
 
     def nearest(self, cosines: np.ndarray, k: int) -> np.ndarray:
@@ -151,11 +180,12 @@ def _document_counts(documents: DataFrame, text: str, words, size: int) -> tuple
     """In how many of all documents each of the broadcast ``words`` occurs, and the number of documents."""
 
     def count(batches):
-        terms, seen = words.value.terms, np.zeros(size + 1, np.int64)  # the last one counts the documents
+        seen = np.zeros(size + 2, np.int64)  # the last two: all documents, and those with other words
         for batch in batches:
+            seen[size] += batch.num_rows
             for t in text_bytes(batch.column(0)):
-                seen[[terms[w] for w in set(words_of(t)) if w in terms] + [size]] += 1
-        term = np.flatnonzero(seen)
+                seen[words.value.numbers(set(words_of(t)))] += 1
+        term = np.flatnonzero(seen[:-1])
         yield pa.RecordBatch.from_arrays([pa.array(term), pa.array(seen[term])], ["term", "n"])
 
     found = documents.select(text).mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
@@ -164,10 +194,12 @@ def _document_counts(documents: DataFrame, text: str, words, size: int) -> tuple
     return counts[:-1], int(counts[-1])
 
 
-def _term_counts(text: bytes, terms: dict[bytes, int]) -> bytes:
+def _term_counts(text: bytes, words: Words) -> bytes:
     """Rows of (term, count) as bytes, in the order of the terms."""
-    found = sorted([(terms[w], n) for w, n in Counter(words_of(text)).items() if w in terms])
-    return np.array(found, np.int32).tobytes()
+    found = Counter(words_of(text))
+    rows = np.column_stack([words.numbers(found), np.fromiter(found.values(), np.int32, len(found))])
+    rows = rows[rows[:, 0].argsort()]
+    return rows[rows[:, 0].searchsorted(0):].tobytes()
 
 
 def _parsed(counts: pa.Buffer | bytes) -> np.ndarray:
@@ -200,7 +232,7 @@ def build_index(documents: DataFrame, labels: DataFrame, *, doc_id: str = "doc_i
 
     def shrink(batches):
         for batch in batches:
-            rows = [_term_counts(t, shared.value.terms) for t in text_bytes(batch.column("text"))]
+            rows = [_term_counts(t, shared.value) for t in text_bytes(batch.column("text"))]
             yield pa.RecordBatch.from_arrays([batch.column("id").cast(pa.int64()), batch.column("toxic"),
                                               pa.array(rows, pa.binary())], ["id", "toxic", "counts"])
 
@@ -223,13 +255,15 @@ def build_index(documents: DataFrame, labels: DataFrame, *, doc_id: str = "doc_i
     chi = _chi_square(toxic_of, examples_of, float((toxic / total).sum()), len(total))
     weight = ((np.log((n_documents + 1) / (having + 1)) + 1) * (1 + chi)).astype(np.float32)
     starts = np.r_[0, np.cumsum(examples_of)]
-    free, rows, values = starts[:-1].copy(), np.empty(len(pairs), np.int32), np.empty(len(pairs), np.float32)
+    largest = int(pairs[:, 1].max()) if len(pairs) else 0
+    rows = np.empty(len(pairs), np.min_scalar_type(len(total)))
+    free, counts, length = starts[:-1].copy(), np.empty(len(pairs), np.min_scalar_type(largest)), np.empty(len(total))
     for row, (start, end) in enumerate(zip(ends - size[some], ends)):
         term, n = pairs[start:end].T
-        value = (1 + np.log(n)) * weight[term]
-        rows[free[term]], values[free[term]] = row, value / np.linalg.norm(value)
+        length[row] = np.linalg.norm((1 + np.log(n)) * weight[term])
+        rows[free[term]], counts[free[term]] = row, n
         free[term] += 1
-    return ExampleIndex(words, weight, starts, rows, values, total, toxic, ids, rate, blank_rate)
+    return ExampleIndex(words, weight, starts, rows, counts, length, total, toxic, ids, rate, blank_rate)
 
 
 def score_toxicity(documents: DataFrame, index: ExampleIndex, into: str, *, text: str = "text",
@@ -244,7 +278,7 @@ def score_toxicity(documents: DataFrame, index: ExampleIndex, into: str, *, text
     def start():
         def score(texts: list[bytes]) -> dict[str, list]:
             own = shared.value
-            counts = [_term_counts(t, own.words.terms) for t in texts]
+            counts = [_term_counts(t, own.words) for t in texts]
             votes = {b"": (own.blank_rate, [])}
             new = [c for c in dict.fromkeys(counts) if c]
             for i in range(0, len(new), TEXTS):
