@@ -20,3 +20,12 @@ def test_page_bodies_are_dealt_to_all_tasks_and_parsed_once(spark, sf001):
         assert "RepartitionByExpression [run_id" in plan
     plan = pages.page_decode(stored)._jdf.queryExecution().optimizedPlan().toString()
     assert "Generate posexplode(data" in plan and "size(data" not in plan
+
+
+def test_interpolation_reads_a_series_once(spark):
+    hours = [(dt.datetime(2024, 1, 1, h), v) for h, v in ((0, None), (1, 10.0), (2, None), (5, 50.0), (6, None))]
+    df = spark.createDataFrame([("R", "Coal", t, v) for t, v in hours], "respondent string, series string, period timestamp_ntz, value double")
+    found = impute.interpolate(df, flag="filled")
+    assert [(r.value, r.filled) for r in found.orderBy("period").collect()] == [
+        (None, False), (10.0, False), (20.0, True), (50.0, False), (50.0, True)]
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Window [") == 1
