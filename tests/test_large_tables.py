@@ -29,3 +29,19 @@ def test_interpolation_reads_a_series_once(spark):
     assert [(r.value, r.filled) for r in found.orderBy("period").collect()] == [
         (None, False), (10.0, False), (20.0, True), (50.0, False), (50.0, True)]
     assert found._jdf.queryExecution().optimizedPlan().toString().count("Window [") == 1
+
+
+def test_clock_windows_are_added_up_together(spark):
+    """Frames over gaps, nulls and an infinite value, without a window operator that adds up row by row."""
+    start = dt.datetime(2024, 1, 1)
+    values = {h: None if h % 7 == 0 else float("inf") if h == 100 else h / 3 for h in range(400) if h % 11 and not 200 < h < 260}
+    df = spark.createDataFrame([("R", "Coal", start + dt.timedelta(hours=h), v) for h, v in values.items()],
+                               "respondent string, series string, period timestamp_ntz, value double")
+    found = windows.clock_rolling_features(df)
+    assert "Window [" not in found._jdf.queryExecution().optimizedPlan().toString()
+    for r in found.collect():
+        at = (r.period - start) // dt.timedelta(hours=1)
+        for h in (24, 168):
+            inside = [v for k, v in values.items() if at - h < k <= at and v is not None]
+            assert r[f"value_count_{h}h"] == len(inside)
+            assert r[f"value_mean_{h}h"] == (pytest.approx(sum(inside) / len(inside), rel=1e-12) if inside else None)

@@ -15,6 +15,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from wattflow.operators import blocks
 
@@ -259,17 +260,35 @@ def clock_rolling_features(
 ) -> DataFrame:
     """Mean and count of non-null values in the trailing ``h`` clock hours.
 
-    The frame is a range over elapsed microseconds, (period - h, period], so
-    missing hours shrink the window's content instead of stretching it.
+    The frame is (period - h, period] in elapsed time, so missing hours shrink
+    the window's content instead of stretching it.  All frames of a series are
+    added up together: first their first values, then their second ones, and so on.
     """
-    t = df.withColumn("_t", micros_since_epoch("period"))
-    cols = []
-    for h in hours:
-        width = h * 3600 * 1_000_000
-        f = Window.partitionBy(*keys).orderBy("_t").rangeBetween(1 - width, 0)
-        cols.append(F.avg(value).over(f).alias(f"{value}_mean_{h}h"))
-        cols.append(F.count(value).over(f).alias(f"{value}_count_{h}h"))
-    return t.select(*df.columns, *cols)
+    out = df.select("*", F.col(value).cast("double").alias("_v"), micros_since_epoch("period").alias("_t"))
+    schema = StructType([*df.schema.fields, *[f for h in hours for f in (
+        StructField(f"{value}_mean_{h}h", DoubleType()), StructField(f"{value}_count_{h}h", LongType()))]])
+
+    def frames(series):
+        import numpy as np
+        import pyarrow as pa
+
+        series = series.sort_by("_t")
+        t, known = series["_t"].to_numpy(), series["_v"].is_valid().to_numpy()
+        v = series["_v"].fill_null(0.0).to_numpy()
+        seen = np.concatenate([[0], np.cumsum(known)])
+        end = np.searchsorted(t, t, "right")
+        series = series.drop_columns(["_v", "_t"])
+        for h in hours:
+            start = np.searchsorted(t, t - h * 3600 * 1_000_000, "right")
+            total = np.zeros(len(t))
+            for k in range((end - start).max()):
+                total += np.where(start + k < end, v[np.minimum(start + k, end - 1)], 0.0)
+            n = seen[end] - seen[start]
+            series = series.append_column(f"{value}_mean_{h}h", pa.array(total / np.maximum(n, 1), mask=n == 0))
+            series = series.append_column(f"{value}_count_{h}h", pa.array(n, pa.int64()))
+        return series
+
+    return out.groupBy(*keys).applyInArrow(frames, schema)
 
 
 def trim_leading_nulls(df: DataFrame, value: str = "value", keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
