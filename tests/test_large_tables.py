@@ -45,3 +45,10 @@ def test_clock_windows_are_added_up_together(spark):
             inside = [v for k, v in values.items() if at - h < k <= at and v is not None]
             assert r[f"value_count_{h}h"] == len(inside)
             assert r[f"value_mean_{h}h"] == (pytest.approx(sum(inside) / len(inside), rel=1e-12) if inside else None)
+
+
+def test_equal_rows_are_looked_for_within_a_run(spark, sf001):
+    raw = tables.read_readings(spark, sf001).limit(50)
+    found = observations.duplicate_rows(raw.union(raw.where(F.col("value").isNotNull())))
+    assert found.count() == raw.where(F.col("value").isNotNull()).distinct().count()
+    assert "RepartitionByExpression [run_id" in found._jdf.queryExecution().optimizedPlan().toString()
