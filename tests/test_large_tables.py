@@ -52,3 +52,16 @@ def test_equal_rows_are_looked_for_within_a_run(spark, sf001):
     found = observations.duplicate_rows(raw.union(raw.where(F.col("value").isNotNull())))
     assert found.count() == raw.where(F.col("value").isNotNull()).distinct().count()
     assert "RepartitionByExpression [run_id" in found._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_each_day_of_a_batch_is_one_file(spark, tmp_path):
+    fetched = dt.datetime(2024, 2, 1)
+    rows = [(f"R{k}", "Coal", dt.datetime(2024, 1, 1 + d, 5), float(k), "COL", 1, fetched) for k in range(200) for d in range(2)]
+    store = ObservationTable(spark, str(tmp_path / "store"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        store.write_batch(spark.createDataFrame(rows, OBSERVATION_SCHEMA), 0)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(list((tmp_path / "store").rglob("day=*/*.parquet"))) == 2
+    assert store.read().count() == 400

@@ -50,9 +50,9 @@ class ObservationTable:
 
     def write_batch(self, readings: DataFrame, batch: int) -> None:
         """Appends the winners among ``readings`` (typed, usable rows) as batch ``batch``."""
-        winners = merge_winners(readings.select(*OBSERVATION_COLUMNS)).withColumn("day", F.to_date("period"))
-        # By day, so that a task writes few days and the number of files stays near that of tasks and days.
-        winners.repartitionByRange("day", "respondent").write.mode("overwrite").partitionBy("day").parquet(f"{self.changes}/batch={batch}")
+        # Dealt by day before they are merged, readings are shuffled and sorted once, and each day becomes one file.
+        by_day = readings.select(*OBSERVATION_COLUMNS, F.to_date("period").alias("day")).repartition("day")
+        merge_winners(by_day, "day").write.mode("overwrite").partitionBy("day").parquet(f"{self.changes}/batch={batch}")
 
     def merge(self, readings: DataFrame, batch: int | None = None) -> None:
         """Merges typed usable readings; rerunning with the same input changes nothing."""
